@@ -20,8 +20,8 @@ NEW, EXISTING, SKIPPED, ERROR = "new", "existing", "skipped", "error"
 OUTCOME_ORDER = (NEW, EXISTING, SKIPPED, ERROR)
 
 # Columns that break ties between accepted rows of one key at the same source position.
-_TIE_BREAK = ["date", "message", "sender_id", "sender", "media_class", "reply_to_msg_id",
-              "action", "record_class"]
+_TIE_BREAK = ["date", "message", "sender_id", "media_class", "reply_to_msg_id", "action", "record_class",
+              "sender.first_name", "sender.last_name", "sender.title", "sender.username"]
 
 
 def normalize_messages(raw: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def classify_import(raw: DataFrame, stored: DataFrame) -> DataFrame:
     matched = accepted.join(per_key, MESSAGE_KEY, "inner")
     at_first = F.struct("run_seq", "source_seq") == F.col("_first")
     candidates = matched.where(at_first & F.col("_stored").isNull())
-    tie = Window.partitionBy(*MESSAGE_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in _TIE_BREAK])
+    tie = Window.partitionBy(*MESSAGE_KEY).orderBy(*[F.col(c).asc_nulls_last() for c in _TIE_BREAK])
     new_or_tied = candidates.withColumn(
         "outcome", F.when(F.row_number().over(tie) == 1, F.lit(NEW)).otherwise(F.lit(EXISTING))
     )
