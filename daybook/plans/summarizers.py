@@ -26,7 +26,10 @@ REPLY_FIELDS = "response string, model string, error_code string"
 
 
 class CallableSummarizer:
-    """Calls ``fn(request_json) -> reply_text`` once per request; failures become ``llm_error``.
+    """Calls ``fn(request_json) -> raw_reply_json`` once per request; failures become ``llm_error``.
+
+    ``fn`` returns the model service's raw JSON reply, as the replies log stores it; decoding it
+    into digest text happens afterwards, in Spark.
 
     ``max_concurrent`` bounds how many calls run at once across the cluster (one task per slot);
     ``timeout`` seconds bound each call.  There is no retry.
