@@ -8,11 +8,12 @@ occurrence of a key wins; text differences do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import profiles, timestamps
 from daybook.sources.schemas import MESSAGE_KEY
+from daybook.sources.tables import spread
 
 NEW, EXISTING, SKIPPED, ERROR = "new", "existing", "skipped", "error"
 
@@ -75,41 +76,44 @@ def listed_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
 def classify_import(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Every landed row with its outcome, reject reason and the fields a stored message takes.
 
-    Skew: the first position of every key is found with an aggregate, which combines map-side, so
-    a key repeated across many runs does not pile up before the shuffle.  The join back to the
-    rows is an equi-join on the key that adaptive execution can split when one key is hot; only
-    rows tied at a key's first position meet in a window, which breaks those ties.
+    Each landed row gets a row id at the scan, before any filter, so both reads of the landed
+    table number rows alike.  An aggregate finds, per key, the smallest
+    (run_seq, source_seq, tie-break columns, row id) among accepted rows; it combines map-side, so
+    a key repeated across many runs never piles up before the shuffle.  One left join then gives
+    every row its outcome: the row holding its key's minimum is ``new`` unless the key is already
+    stored, every other accepted row is ``existing``.  A hot key only makes the join's streamed
+    side skewed, which adaptive execution splits, since the per-key side has one row per key.
     """
-    reason = timestamps.reject_reason(F.col("id"), F.col("date"))
-    rows = raw.select(
+    content = content_condition()
+    judged = spread(raw.withColumn("_row", F.monotonically_increasing_id())).select(
         "*",
         F.coalesce("chat_id", F.lit(0).cast("long")).alias("source_chat_id"),
         F.coalesce("id", F.lit(0).cast("long")).alias("source_message_id"),
-        F.when(~content_condition(), F.lit(SKIPPED))
-        .when(reason.isNotNull(), F.lit(ERROR))
-        .alias("_state"),
-        F.when(content_condition(), reason).alias("reject_reason"),
-    )
-    accepted = rows.where(F.col("_state").isNull())
-    firsts = accepted.groupBy(*MESSAGE_KEY).agg(
-        F.min(F.struct("run_seq", "source_seq")).alias("_first")
+        F.when(content, timestamps.reject_reason(F.col("id"), F.col("date"))).alias("reject_reason"),
+        content.alias("_content"),
     )
+    ties = [x for i, c in enumerate(_TIE_BREAK)
+            for x in (F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_t{i}"))]
+    order = F.struct("run_seq", "source_seq", *ties, "_row")
+    accepted = judged.where(F.col("_content") & F.col("reject_reason").isNull())
+    firsts = accepted.groupBy(*MESSAGE_KEY).agg(F.min_by(F.col("_row"), order).alias("_first_row"))
     stored_keys = stored.select(*MESSAGE_KEY).withColumn("_stored", F.lit(True))
     per_key = firsts.join(stored_keys, MESSAGE_KEY, "left")
-    matched = accepted.join(per_key, MESSAGE_KEY, "inner")
-    at_first = F.struct("run_seq", "source_seq") == F.col("_first")
-    candidates = matched.where(at_first & F.col("_stored").isNull())
-    tie = Window.partitionBy(*MESSAGE_KEY).orderBy(*[F.col(c).asc_nulls_last() for c in _TIE_BREAK])
-    new_or_tied = candidates.withColumn(
-        "outcome", F.when(F.row_number().over(tie) == 1, F.lit(NEW)).otherwise(F.lit(EXISTING))
+    out = judged.join(per_key, MESSAGE_KEY, "left")
+    outcome = (
+        F.when(~F.col("_content"), F.lit(SKIPPED))
+        .when(F.col("reject_reason").isNotNull(), F.lit(ERROR))
+        .when(F.col("_stored").isNull() & (F.col("_row") == F.col("_first_row")), F.lit(NEW))
+        .otherwise(F.lit(EXISTING))
     )
-    others = matched.where(~(at_first & F.col("_stored").isNull())).withColumn("outcome", F.lit(EXISTING))
-    rejected = rows.where(F.col("_state").isNotNull()).withColumn("outcome", F.col("_state"))
-    cols = raw.columns + ["source_chat_id", "source_message_id", "outcome", "reject_reason"]
-    out = new_or_tied.select(cols).unionByName(others.select(cols)).unionByName(rejected.select(cols))
+    accepted_now = F.col("_content") & F.col("reject_reason").isNull()
     return out.select(
-        *cols,
-        F.when(F.col("outcome").isin(NEW, EXISTING), timestamps.parse_aware(F.col("date"))).alias("sent_at"),
+        *raw.columns,
+        "source_chat_id",
+        "source_message_id",
+        outcome.alias("outcome"),
+        "reject_reason",
+        F.when(accepted_now, timestamps.parse_aware(F.col("date"))).alias("sent_at"),
         profiles.display_name(F.col("sender")).alias("sender_display_name"),
         profiles.attachment_type(F.col("media_class")).alias("attachment_type"),
     )
