@@ -453,3 +453,11 @@ def streaming_daily_message_counts(spark: SparkSession, data_dir: str) -> DataFr
     return incremental.streaming_daily_message_counts(
         spark, os.path.join(data_dir, "stored_messages.parquet"), root, ZONE
     )
+
+
+def latest_run_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run ledger read back after an import: the latest recorded state of every run."""
+    result = importing.import_history(_tables(spark, data_dir, "run-states"))
+    return importing.latest_run_states(result.ledger).select(
+        "run_id", "state_seq", "source_chat_ref", "status", *run_ops.COUNTERS, "error_code"
+    )

@@ -79,7 +79,7 @@ class RecordedReplies:
     """Answers each request with the latest recorded reply for its key (highest attempt).
 
     A request without a recorded reply, or whose reply is null (a timeout), fails as ``llm_error``.
-    Matching is an equi-join on the request key, so nothing passes through the driver.
+    Matching is an equi-join on the request key, so nothing passes through the Spark driver.
     """
 
     def __init__(self, replies: DataFrame, per_chat: bool = False):
