@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions import profiles, timestamps
 from daybook.sources.schemas import MESSAGE_KEY
-from daybook.sources.tables import spread
 
 NEW, EXISTING, SKIPPED, ERROR = "new", "existing", "skipped", "error"
 
@@ -85,7 +84,7 @@ def classify_import(raw: DataFrame, stored: DataFrame) -> DataFrame:
     side skewed, which adaptive execution splits, since the per-key side has one row per key.
     """
     content = content_condition()
-    judged = spread(raw.withColumn("_row", F.monotonically_increasing_id())).select(
+    judged = raw.withColumn("_row", F.monotonically_increasing_id()).select(
         "*",
         F.coalesce("chat_id", F.lit(0).cast("long")).alias("source_chat_id"),
         F.coalesce("id", F.lit(0).cast("long")).alias("source_message_id"),

@@ -50,3 +50,46 @@ def number_within_groups(
     return joined.withColumn(
         name, (F.col("_before") + F.col("_row_id") - F.col("_first_id") + F.lit(1)).cast("long")
     ).drop("_row_id", "_part", "_first_id", "_before")
+
+
+def running_totals(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    value_cols: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` plus ``<v>_before``: the sum of ``v`` over earlier rows of the group, per value column.
+
+    Rows are range-partitioned and sorted on (group, order) and checkpointed, so a large group spans
+    many partitions.  Each (group, partition) block is summed; a running sum over the blocks gives
+    each block its offset; inside a block a window adds the earlier rows.  A window only ever holds
+    one block, which is bounded by the partition size, so no task receives a whole group.
+    ``order_cols`` must make a total order within a group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    ordered = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    blocks = ordered.groupBy(*group_cols, "_part").agg(*[F.sum(v).alias(f"_blk_{v}") for v in value_cols])
+    earlier_blocks = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        *group_cols, "_part",
+        *[F.coalesce(F.sum(f"_blk_{v}").over(earlier_blocks), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+    )
+    if blocks.count() <= BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    earlier_rows = Window.partitionBy(*group_cols, "_part").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    joined = ordered.join(blocks, [*group_cols, "_part"], "inner")
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(earlier_rows), F.lit(0))).cast("long").alias(f"{v}_before")
+          for v in value_cols],
+    )

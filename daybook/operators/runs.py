@@ -7,10 +7,11 @@ an error, else ``success``; a run that landed nothing is a success with zero cou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.ingest import ERROR, EXISTING, NEW, OUTCOME_ORDER, SKIPPED
+from daybook.operators.ranking import running_totals
 
 COUNTERS = ["processed", "new_count", "existing_count", "skipped_count", "error_count"]
 DEFAULT_CHECKPOINT_INTERVAL = 100
@@ -52,22 +53,22 @@ def import_checkpoints(classified: DataFrame, runs: DataFrame, interval: int = D
 
     Rows are processed in ``source_seq`` order; rows sharing a position are taken new, existing,
     skipped, error.  Rows are first pre-aggregated per (run, position, outcome), so copies collapse
-    before the shuffle; a running sum over those groups places every checkpoint inside the group
-    that reaches it.  A last incomplete interval gives no checkpoint.
+    before the shuffle; a distributed running sum over those groups (no task holds a whole run)
+    places every checkpoint inside the group that reaches it.  A last incomplete interval gives no
+    checkpoint.
     """
     if interval < 1:
         raise ValueError("the checkpoint interval must be at least 1")
     rank = F.array_position(F.array(*[F.lit(o) for o in OUTCOME_ORDER]), F.col("outcome"))
     groups = classified.groupBy("run_seq", "source_seq", rank.alias("_o")).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("run_seq").orderBy("source_seq", "_o").rowsBetween(Window.unboundedPreceding, -1)
-    before = {
-        o: F.coalesce(F.sum(F.when(F.col("_o") == i + 1, F.col("_n")).otherwise(0)).over(w), F.lit(0))
-        for i, o in enumerate(OUTCOME_ORDER)
-    }
-    total_before = F.coalesce(F.sum("_n").over(w), F.lit(0))
-    g = groups.select(
-        "run_seq", "_o", "_n", total_before.alias("_before"),
-        *[before[o].alias(f"_b_{o}") for o in OUTCOME_ORDER],
+    groups = groups.select(
+        "run_seq", "source_seq", "_o", "_n",
+        *[F.when(F.col("_o") == i + 1, F.col("_n")).otherwise(0).alias(f"_c_{o}") for i, o in enumerate(OUTCOME_ORDER)],
+    )
+    values = ["_n", *[f"_c_{o}" for o in OUTCOME_ORDER]]
+    g = running_totals(groups, ["run_seq"], ["source_seq", "_o"], values).select(
+        "run_seq", "_o", "_n", F.col("_n_before").alias("_before"),
+        *[F.col(f"_c_{o}_before").alias(f"_b_{o}") for o in OUTCOME_ORDER],
     )
     k_lo = F.floor(F.col("_before") / interval) + 1
     k_hi = F.floor((F.col("_before") + F.col("_n")) / interval)

@@ -25,19 +25,6 @@ def _has_data(path: str) -> bool:
     return any(not n.startswith(("_", ".")) for n in os.listdir(path))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer partitions than slots.
-
-    A small table stored as one file is read by one task, which would run every per-row
-    expression (regular expressions, parsing) on one core.  Large inputs already have at least
-    as many splits as slots and are returned unchanged, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_parquet(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     """Read Parquet locations with a declared schema; absent or empty locations read as no rows."""
     live = [p for p in paths if _has_data(p)]
