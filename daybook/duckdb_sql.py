@@ -29,7 +29,7 @@ def _utc(col: str) -> str:
 
 # Stored messages with local date, and the capped digest input (first 200, 60,000 characters).
 _CAPPED = f"""
-sm AS (SELECT *, {_local('sent_at')} AS local_date FROM stored_messages),
+sm AS (SELECT *, {_local('sent_at')} AS local_date FROM {{source}}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {{part}} local_date
       ORDER BY sent_at, run_seq, source_seq, source_chat_id, source_message_id) AS msg_rank
@@ -47,8 +47,8 @@ kept AS (
 """
 
 
-def _capped(per_chat: bool = False) -> str:
-    return _CAPPED.replace("{part}", "source_chat_id," if per_chat else "")
+def _capped(per_chat: bool = False, source: str = "stored_messages") -> str:
+    return _CAPPED.replace("{part}", "source_chat_id," if per_chat else "").replace("{source}", source)
 
 
 def _links(source: str, extra: str = "") -> str:
@@ -678,3 +678,48 @@ FROM j WHERE reason IS NOT NULL"""
 
 ORACLES["streaming_daily_message_counts"] = f"""
 SELECT {_local('sent_at')} AS local_date, count(*) AS message_count FROM stored_messages GROUP BY ALL"""
+
+ORACLES["latest_run_states"] = f"""
+WITH {_CLASSIFIED}, {_SUMMARY}
+SELECT run_id, CAST(processed // 100 + 1 AS BIGINT) AS state_seq, source_chat_ref, status, processed, new_count,
+  existing_count, skipped_count, error_count, error_code
+FROM summary"""
+
+ORACLES["refresh_digests_after_import"] = f"""
+WITH {_CLASSIFIED},
+added AS (SELECT source_chat_id, source_message_id, parsed AS sent_at, message AS text, run_seq, source_seq
+          FROM classified WHERE outcome = 'new'),
+after_import AS (
+  SELECT source_chat_id, source_message_id, sent_at, text, run_seq, source_seq FROM stored_messages
+  UNION ALL SELECT source_chat_id, source_message_id, timezone('UTC', sent_at), text, run_seq, source_seq FROM added),
+touched AS (SELECT CAST(timezone('{ZONE}', timezone('UTC', sent_at)) AS DATE) AS digest_date, count(*) AS new_messages
+            FROM added GROUP BY ALL),
+{_capped(source="after_import")}, {_links("kept")}, {_CAPPED_DAYS},
+lc AS (SELECT k.local_date, count(*) AS n FROM links l JOIN kept k USING (source_chat_id, source_message_id) GROUP BY ALL)
+SELECT t.digest_date, CAST(t.new_messages AS BIGINT) AS new_messages, c.message_count,
+  CAST(coalesce(lc.n, 0) AS BIGINT) AS link_count, c.is_truncated
+FROM touched t JOIN capped_days c ON c.local_date = t.digest_date LEFT JOIN lc ON lc.local_date = t.digest_date"""
+
+ORACLES["per_chat_daily_digests"] = f"""
+WITH {_kept_links(per_chat=True)},
+mc AS (SELECT source_chat_id, local_date AS digest_date, count(*) AS n FROM sm GROUP BY ALL),
+lc AS (SELECT k.source_chat_id, k.local_date AS digest_date, count(*) AS n
+       FROM links l JOIN kept k USING (source_chat_id, source_message_id) GROUP BY ALL),
+link_ids AS (
+  SELECT k.source_chat_id, k.local_date AS digest_date, list(DISTINCT k.source_message_id) AS ids
+  FROM kept k JOIN links l USING (source_chat_id, source_message_id) GROUP BY ALL),
+latest AS (
+  SELECT * FROM model_responses WHERE source_chat_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source_chat_id, digest_date ORDER BY attempt DESC, response_id DESC) = 1),
+lr AS (SELECT l.source_chat_id, l.digest_date, l.model, {_reply_text()} FROM latest l),
+lr2 AS (SELECT *, CASE WHEN text IS NOT NULL THEN {_strip('text')} || chr(10) END AS markdown FROM lr),
+checked AS (
+  SELECT mc.source_chat_id, mc.digest_date, CAST(mc.n AS BIGINT) AS message_count, CAST(coalesce(lc.n, 0) AS BIGINT) AS link_count,
+    r.model, r.markdown, {_valid_check('r.markdown', 'mc.digest_date', 'coalesce(li.ids, [])')} AS reason
+  FROM mc LEFT JOIN lc USING (source_chat_id, digest_date) LEFT JOIN lr2 r USING (source_chat_id, digest_date)
+  LEFT JOIN link_ids li USING (source_chat_id, digest_date))
+SELECT source_chat_id, digest_date,
+  CASE WHEN reason IS NULL THEN 'ok' WHEN reason = 'llm_error' THEN 'llm_error' ELSE 'invalid_digest' END AS status,
+  CASE WHEN reason <> 'llm_error' THEN reason END AS reject_reason, message_count, link_count,
+  CASE WHEN reason IS NULL THEN model END AS model, CASE WHEN reason IS NULL THEN markdown END AS markdown
+FROM checked"""
