@@ -42,6 +42,19 @@ def digest_inputs(
     flags; kept rows are what a summarizer sees.  ``only_dates`` (a ``digest_date`` column)
     restricts the days further.
     """
+    scoped = scope_days(messages, first, last, zone, only_dates)
+    kept = day_ops.capped_messages(scoped.drop("local_date"), zone, group_cols)
+    return day_counts(scoped, kept, group_cols), kept
+
+
+def scope_days(
+    messages: DataFrame,
+    first: dt.date | None,
+    last: dt.date | None,
+    zone: str = DEFAULT_ZONE,
+    only_dates: DataFrame | None = None,
+) -> DataFrame:
+    """Messages of the selected local days, with ``local_date``; the UTC range is pushed down."""
     scoped = messages
     if first is not None and last is not None:
         scoped = day_ops.in_local_days(messages, first, last, zone)
@@ -50,15 +63,19 @@ def digest_inputs(
         scoped = day_ops.with_local_date(scoped, zone)
     if only_dates is not None:
         scoped = scoped.join(only_dates.select(F.col("digest_date").alias("local_date")).distinct(), "local_date", "left_semi")
+    return scoped
+
+
+def day_counts(scoped: DataFrame, kept: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Per-day counts from the day's messages (with ``local_date``) and its kept rows."""
     totals = scoped.groupBy(*group_cols, "local_date").agg(F.count(F.lit(1)).alias("message_count"))
-    kept = day_ops.capped_messages(scoped.drop("local_date"), zone, group_cols)
     kept_stats = kept.groupBy(*group_cols, "local_date").agg(
         F.count(F.lit(1)).alias("kept_count"),
         F.sum(F.length("text")).cast("long").alias("kept_chars"),
         F.sum(link_ops.link_count(F.col("text"))).cast("long").alias("link_count"),
         F.max(F.col("is_cut").cast("int")).alias("_any_cut"),
     )
-    counts = totals.join(kept_stats, [*group_cols, "local_date"], "left").select(
+    return totals.join(kept_stats, [*group_cols, "local_date"], "left").select(
         *group_cols,
         "local_date",
         "message_count",
@@ -71,7 +88,6 @@ def digest_inputs(
             | (F.coalesce("_any_cut", F.lit(0)) == 1)
         ).alias("budget_cut"),
     ).withColumn("is_truncated", F.col("count_capped") | F.col("budget_cut"))
-    return counts, kept
 
 
 def daily_counts(messages: DataFrame, first, last, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -112,10 +128,10 @@ def run_daily_digests(
     stage = os.path.join(tables.target("digest_staging"), label)
     keys = [*group_cols, "digest_date"]
 
-    counts, kept = digest_inputs(tables.messages(), first, last, zone, group_cols, only_dates)
-    kept.write.parquet(os.path.join(stage, "kept"))
-    counts.write.parquet(os.path.join(stage, "counts"))
+    scoped = scope_days(tables.messages(), first, last, zone, only_dates)
+    day_ops.capped_messages(scoped.drop("local_date"), zone, group_cols).write.parquet(os.path.join(stage, "kept"))
     kept = spark.read.parquet(os.path.join(stage, "kept"))
+    day_counts(scoped, kept, group_cols).write.parquet(os.path.join(stage, "counts"))
     counts = spark.read.parquet(os.path.join(stage, "counts")).withColumnRenamed("local_date", "digest_date")
 
     # links of the capped texts are stored before any summarizer call and stay if it fails
