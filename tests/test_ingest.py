@@ -133,3 +133,20 @@ def test_summary_status_and_empty_runs(spark):
     assert (s[1].status, s[1].processed, s[1].error_count, s[1].consistent) == ("partial", 2, 1, True)
     assert (s[2].status, s[2].processed) == ("success", 0)
     assert (s[3].status, s[3].error_code) == ("failed", "telegram_connection_error")
+
+
+def test_scan_history_reads_json_lines_with_the_declared_schema(spark, scratch):
+    import json
+    import os
+
+    from daybook.sources.tables import scan_history
+
+    path = os.path.join(scratch, "landed.jsonl")
+    with open(path, "w", encoding="utf-8") as f:
+        # records made up for the test; the second lacks most fields
+        f.write(json.dumps({"chat_id": -1, "id": 5, "date": " 2026-07-12T12:00:00Z", "message": "  hi ",
+                            "sender": {"first_name": "Ann"}, "run_seq": 1, "source_seq": 1}) + "\n")
+        f.write(json.dumps({"run_seq": 1, "source_seq": 2}) + "\n")
+    rows = scan_history(spark, [path], fmt="json").orderBy("source_seq").collect()
+    assert rows[0].date == " 2026-07-12T12:00:00Z" and rows[0].message == "  hi " and rows[0].sender.first_name == "Ann"
+    assert rows[1].chat_id is None and rows[1].sender is None and rows[1].record_class is None
