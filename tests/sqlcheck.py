@@ -22,9 +22,9 @@ UNCOMPARED = {
 }
 
 
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(folder: str, sql: str, zone: str = "UTC") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     cur = con.execute(sql)

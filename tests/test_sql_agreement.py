@@ -17,17 +17,18 @@ ODD_CASES = [
 ]
 
 
-def _check(spark, folder, name):
+def _check(spark, folder, name, zone="UTC"):
     df = getattr(jobs, name)(spark, folder)
     cols, rows = df.columns, df.collect()
-    dcols, drows = duck_rows(folder, ORACLES[name])
+    dcols, drows = duck_rows(folder, ORACLES[name], zone)
     ok, msg = compare(cols, rows, dcols, drows, UNCOMPARED.get(name, ()))
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_small_sample(spark, data_root, name):
-    _check(spark, os.path.join(data_root, "sf0.001"), name)
+    # a DuckDB session zone other than UTC shows the statements name their zones explicitly
+    _check(spark, os.path.join(data_root, "sf0.001"), name, zone="America/Sao_Paulo")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
