@@ -20,6 +20,8 @@ from daybook.operators.ranking import number_within_groups
 MAX_MESSAGES = 200
 MAX_CHARACTERS = 60_000
 DAY_ORDER = ["sent_at", "run_seq", "source_seq", "source_chat_id", "source_message_id"]
+# Key buckets of the first round of the per-day cap.
+TOP_K_BUCKETS = 64
 
 
 def with_local_date(messages: DataFrame, zone: str, name: str = "local_date") -> DataFrame:
@@ -60,14 +62,27 @@ def first_messages_per_day(
     zone: str,
     limit: int = MAX_MESSAGES,
     group_cols: tuple[str, ...] = (),
+    buckets: int = TOP_K_BUCKETS,
 ) -> DataFrame:
     """The earliest ``limit`` messages of each local day; per chat when ``group_cols`` names it.
 
-    ``group_cols`` is empty (all chats together) or ``("source_chat_id",)``.
+    ``group_cols`` is empty (all chats together) or ``("source_chat_id",)``.  The cap is taken in
+    two rounds: the first ``limit`` per (day, key bucket), then the first ``limit`` per day.  Each
+    round is a ranked window with a limit, which Spark plans as a per-task group limit before the
+    shuffle, and the final round of a day meets at most ``buckets * limit`` rows however many
+    tasks held that day.
     """
     d = with_local_date(messages, zone)
+    bucket = F.pmod(F.xxhash64("source_chat_id", "source_message_id"), F.lit(buckets))
+    w1 = Window.partitionBy(*group_cols, "local_date", "_bucket").orderBy(*DAY_ORDER)
+    first_round = (
+        d.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(w1))
+        .where(F.col("_r") <= limit)
+        .drop("_r", "_bucket")
+    )
     w = Window.partitionBy(*group_cols, "local_date").orderBy(*DAY_ORDER)
-    ranked = d.withColumn("msg_rank", F.row_number().over(w).cast("long")).where(F.col("msg_rank") <= limit)
+    ranked = first_round.withColumn("msg_rank", F.row_number().over(w).cast("long")).where(F.col("msg_rank") <= limit)
     return ranked.select("local_date", "msg_rank", "source_chat_id", "source_message_id", "sent_at", "text")
 
 
