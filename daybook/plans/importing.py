@@ -55,7 +55,8 @@ def import_history(tables: Tables, interval: int = runs.DEFAULT_CHECKPOINT_INTER
     staged = spark.read.parquet(staging)
 
     added_path = os.path.join(tables.target("stored_messages"), f"import={label}")
-    ingest.new_messages(staged).write.mode("overwrite").parquet(added_path)
+    # sorted by send time within each file, so Parquet statistics let day-range scans skip row groups
+    ingest.new_messages(staged).sortWithinPartitions("sent_at").write.mode("overwrite").parquet(added_path)
     quarantine_rows(staged).withColumn("import_label", F.lit(label)).write.mode("append").parquet(
         tables.target("quarantine")
     )
