@@ -165,7 +165,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landed rows with their reasons, as the import quarantines them."""
     t = _tables(spark, data_dir, "quarantine")
     importing.import_history(t)
-    return spark.read.parquet(t.target("quarantine")).select(*importing.QUARANTINE_COLUMNS)
+    return importing.read_quarantine(t)
 
 
 def incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def latest_run_states(ledger: DataFrame) -> DataFrame:
 def import_history(tables: Tables, interval: int = runs.DEFAULT_CHECKPOINT_INTERVAL) -> ImportResult:
     """Import every landed row of the listed runs; returns what was written, read back from storage."""
     spark = tables.spark
-    label = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    # attempt labels sort by start time
+    label = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     staging = os.path.join(tables.target("import_staging"), label)
     runs_df = tables.import_runs()
     raw = ingest.listed_rows(tables.raw_messages(), runs_df)
@@ -57,18 +58,38 @@ def import_history(tables: Tables, interval: int = runs.DEFAULT_CHECKPOINT_INTER
     added_path = os.path.join(tables.target("stored_messages"), f"import={label}")
     # sorted by send time within each file, so Parquet statistics let day-range scans skip row groups
     ingest.new_messages(staged).sortWithinPartitions("sent_at").write.mode("overwrite").parquet(added_path)
-    quarantine_rows(staged).withColumn("import_label", F.lit(label)).write.mode("append").parquet(
-        tables.target("quarantine")
-    )
+    # quarantine rows and run states are appended under this attempt's label; readers keep each
+    # run's latest attempt, so a replayed import leaves one visible copy and nothing is rewritten
+    _append_attempt(quarantine_rows(staged), tables.target("quarantine"), label)
     summary = runs.import_summary(staged, runs_df)
     checkpoints = runs.import_checkpoints(staged, runs_df, interval)
     ledger = runs.import_run_ledger(summary, checkpoints, interval)
-    ledger_path = os.path.join(tables.target("import_ledger"), f"import={label}")
-    ledger.write.mode("overwrite").parquet(ledger_path)
+    _append_attempt(ledger, tables.target("import_ledger"), label)
+    ledger_rows = read_ledger(tables).join(runs_df.select("run_id"), "run_id", "left_semi")
     return ImportResult(
         outcomes=staged,
         summary=summary,
-        ledger=spark.read.parquet(ledger_path),
+        ledger=ledger_rows,
         added=spark.read.parquet(added_path),
         tables=tables,
     )
+
+
+def _append_attempt(df: DataFrame, folder: str, label: str) -> None:
+    df.write.mode("append").parquet(os.path.join(folder, f"_import={label}"))
+
+
+def _latest_attempt(df: DataFrame, run_col: str) -> DataFrame:
+    latest = df.groupBy(run_col).agg(F.max("_import").alias("_import"))
+    return df.join(latest, [run_col, "_import"], "left_semi").drop("_import")
+
+
+def read_quarantine(tables: Tables) -> DataFrame:
+    """Quarantined rows of every imported run, from each run's latest import attempt."""
+    q = tables.spark.read.parquet(tables.target("quarantine"))
+    return _latest_attempt(q, "run_seq").select(*QUARANTINE_COLUMNS)
+
+
+def read_ledger(tables: Tables) -> DataFrame:
+    """Run states of every imported run, from each run's latest import attempt."""
+    return _latest_attempt(tables.spark.read.parquet(tables.target("import_ledger")), "run_id")

@@ -99,3 +99,14 @@ def test_streamed_counts_and_links(spark, data_root, scratch):
     links = incremental.incremental_links(t, landing, os.path.join(scratch, "links"), max_files=1)
     assert links.groupBy("source_chat_id", "source_message_id", "url").count().where("count > 1").count() == 0
     assert links.count() >= t.links().count()
+
+
+def test_replayed_import_keeps_one_quarantine_copy_and_one_state_per_step(spark, data_root, scratch):
+    folder = _sample(spark, data_root, scratch)
+    t = Tables.in_folder(spark, folder, write_root=os.path.join(scratch, "out"))
+    first = importing.import_history(t)
+    rejects, states = importing.read_quarantine(t).count(), first.ledger.count()
+    second = importing.import_history(t)
+    assert importing.read_quarantine(t).count() == rejects
+    assert second.ledger.count() == states
+    assert second.ledger.groupBy("run_id", "state_seq").count().where("count > 1").count() == 0
