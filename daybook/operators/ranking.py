@@ -4,8 +4,9 @@ A window partitioned by a coarse group (a calendar day) sends every row of the g
 which cannot scale when a day is a large share of all rows.  Here the rows are range-partitioned
 and sorted on (group, order), so a large group spans many partitions.  Each partition counts its
 rows per group; a running sum over those small counts gives every (group, partition) block its
-offset; a row's number is its block offset plus its position inside the block.  The sorted data is
-checkpointed so both passes see the same partitions.
+offset; a row's number is its block offset plus its position inside the block.  The sorted rows are
+written once to the shared folder together with their block and row ids, so every later pass sees
+the same blocks.
 """
 
 from __future__ import annotations
@@ -13,8 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Blocks (group, partition) above this many rows are joined back by shuffle, not broadcast.
-BROADCAST_BLOCKS = 200_000
+from daybook.session import new_area
+
+
+def _materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back (cuts lineage)."""
+    path = new_area(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def number_within_groups(
@@ -31,22 +38,22 @@ def number_within_groups(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
-    ordered = (
+    # row ids are assigned once, in sorted order, and stored with the rows
+    ordered = _materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_part", F.spark_partition_id()),
+        "ranking",
     )
-    part = (F.col("_row_id") / F.lit(1 << 33)).cast("long")
-    blocks = ordered.groupBy(*group_cols, part.alias("_part")).agg(
+    blocks = ordered.groupBy(*group_cols, "_part").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_rows")
     )
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     blocks = blocks.drop("_rows")
-    if blocks.count() <= BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
-    joined = ordered.withColumn("_part", part).join(blocks, [*group_cols, "_part"], "inner")
+    # the block table has at most (partitions + groups) rows; the planner broadcasts it when small
+    joined = ordered.join(blocks, [*group_cols, "_part"], "inner")
     return joined.withColumn(
         name, (F.col("_before") + F.col("_row_id") - F.col("_first_id") + F.lit(1)).cast("long")
     ).drop("_row_id", "_part", "_first_id", "_before")
@@ -61,7 +68,7 @@ def running_totals(
 ) -> DataFrame:
     """``df`` plus ``<v>_before``: the sum of ``v`` over earlier rows of the group, per value column.
 
-    Rows are range-partitioned and sorted on (group, order) and checkpointed, so a large group spans
+    Rows are range-partitioned and sorted on (group, order) and written once, so a large group spans
     many partitions.  Each (group, partition) block is summed; a running sum over the blocks gives
     each block its offset; inside a block a window adds the earlier rows.  A window only ever holds
     one block, which is bounded by the partition size, so no task receives a whole group.
@@ -70,11 +77,9 @@ def running_totals(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
-    ordered = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ordered = _materialize(
+        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_part", F.spark_partition_id()),
+        "running",
     )
     blocks = ordered.groupBy(*group_cols, "_part").agg(*[F.sum(v).alias(f"_blk_{v}") for v in value_cols])
     earlier_blocks = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,8 +87,6 @@ def running_totals(
         *group_cols, "_part",
         *[F.coalesce(F.sum(f"_blk_{v}").over(earlier_blocks), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
     )
-    if blocks.count() <= BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
     earlier_rows = Window.partitionBy(*group_cols, "_part").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1
     )
