@@ -19,10 +19,6 @@ NEW, EXISTING, SKIPPED, ERROR = "new", "existing", "skipped", "error"
 # Order of outcomes among rows that share a source position, used for progress checkpoints.
 OUTCOME_ORDER = (NEW, EXISTING, SKIPPED, ERROR)
 
-# Columns that break ties between accepted rows of one key at the same source position.
-_TIE_BREAK = ["date", "message", "sender_id", "media_class", "reply_to_msg_id", "action", "record_class",
-              "sender.first_name", "sender.last_name", "sender.title", "sender.username"]
-
 
 def normalize_messages(raw: DataFrame) -> DataFrame:
     """One normalized row per landed record: ids defaulted to 0, send time parsed, names derived."""
@@ -76,8 +72,9 @@ def classify_import(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Every landed row with its outcome, reject reason and the fields a stored message takes.
 
     Each landed row gets a row id at the scan, before any filter, so both reads of the landed
-    table number rows alike.  An aggregate finds, per key, the smallest
-    (run_seq, source_seq, tie-break columns, row id) among accepted rows; it combines map-side, so
+    table number rows alike; within a file it follows landing order.  An aggregate finds, per key,
+    the smallest (run_seq, source_seq, row id) among accepted rows, so of two rows landed at the
+    same position the earlier one wins; the aggregate combines map-side, so
     a key repeated across many runs never piles up before the shuffle.  One left join then gives
     every row its outcome: the row holding its key's minimum is ``new`` unless the key is already
     stored, every other accepted row is ``existing``.  A hot key only makes the join's streamed
@@ -91,9 +88,7 @@ def classify_import(raw: DataFrame, stored: DataFrame) -> DataFrame:
         F.when(content, timestamps.reject_reason(F.col("id"), F.col("date"))).alias("reject_reason"),
         content.alias("_content"),
     )
-    ties = [x for i, c in enumerate(_TIE_BREAK)
-            for x in (F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_t{i}"))]
-    order = F.struct("run_seq", "source_seq", *ties, "_row")
+    order = F.struct("run_seq", "source_seq", "_row")
     accepted = judged.where(F.col("_content") & F.col("reject_reason").isNull())
     firsts = accepted.groupBy(*MESSAGE_KEY).agg(F.min_by(F.col("_row"), order).alias("_first_row"))
     stored_keys = stored.select(*MESSAGE_KEY).withColumn("_stored", F.lit(True))
