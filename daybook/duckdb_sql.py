@@ -723,3 +723,9 @@ SELECT source_chat_id, digest_date,
   CASE WHEN reason <> 'llm_error' THEN reason END AS reject_reason, message_count, link_count,
   CASE WHEN reason IS NULL THEN model END AS model, CASE WHEN reason IS NULL THEN markdown END AS markdown
 FROM checked"""
+
+ORACLES["link_hosts_by_chat"] = f"""
+WITH {_ALL_LINKS}
+SELECT source_chat_id, regexp_extract(url, '^[^:]*://([^:/?]*)', 1) AS host, count(*) AS links,
+  count(DISTINCT (source_chat_id, source_message_id)) AS messages, min(local_date) AS first_date, max(local_date) AS last_date
+FROM dl GROUP BY ALL"""

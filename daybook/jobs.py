@@ -306,6 +306,11 @@ def link_hosts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_ops.link_hosts_daily(link_ops.dated_links(_tables(spark, data_dir).messages(), ZONE))
 
 
+def link_hosts_by_chat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites each chat shares: links, messages, first and last day per chat and host."""
+    return link_ops.link_hosts_by_chat(link_ops.dated_links(_tables(spark, data_dir).messages(), ZONE))
+
+
 def top_links_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten URLs shared in the most messages on each local day."""
     return link_ops.top_links_per_day(link_ops.dated_links(_tables(spark, data_dir).messages(), ZONE))
@@ -461,3 +466,12 @@ def latest_run_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return importing.latest_run_states(result.ledger).select(
         "run_id", "state_seq", "source_chat_ref", "status", *run_ops.COUNTERS, "error_code"
     )
+
+
+def digest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every digest date after digesting the range: the audit trail of reruns."""
+    t = _tables(spark, data_dir, "versions")
+    digest_plan.run_daily_digests(t, RANGE_FIRST, RANGE_LAST, RecordedReplies(t.responses()), ZONE)
+    return t.digest_versions().select(
+        "digest_date", "version", "timezone", "message_count", "link_count", "model", "markdown", "updated_at"
+    )

@@ -63,6 +63,17 @@ def link_hosts_daily(links: DataFrame) -> DataFrame:
     )
 
 
+def link_hosts_by_chat(links: DataFrame) -> DataFrame:
+    """Per chat and host: links, distinct messages, and the first and last local day it appeared."""
+    host = F.regexp_extract(F.col("url"), r"^[^:]*://([^:/?]*)", 1)
+    return links.withColumn("host", host).groupBy("source_chat_id", "host").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.count_distinct(*MESSAGE_KEY).alias("messages"),
+        F.min("local_date").alias("first_date"),
+        F.max("local_date").alias("last_date"),
+    )
+
+
 def top_links_per_day(links: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` URLs of each day shared in the most messages, ties by URL."""
     # A message lists each of its URLs once, so rows per URL are distinct messages.

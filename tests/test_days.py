@@ -73,3 +73,21 @@ def test_ranking_is_dense_and_partition_independent(spark):
     w = Window.partitionBy("local_date").orderBy(*day_ops.DAY_ORDER)
     plain = day_ops.with_local_date(df, Z).withColumn("r", F.row_number().over(w)).collect()
     assert {(r.source_chat_id, r.source_message_id): (r.local_date, r.r) for r in plain} == a
+
+
+def test_caps_laws_on_the_sample(spark, data_root):
+    import os
+
+    import daybook.jobs as jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    kept = jobs.apply_char_budget(spark, folder)
+    per_day = kept.groupBy("local_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars"),
+        F.max("msg_rank").alias("last"), F.sum(F.col("is_cut").cast("int")).alias("cuts"),
+        F.max(F.when(F.col("is_cut"), F.col("msg_rank"))).alias("cut_rank"),
+    ).collect()
+    assert all(r.n <= 200 and r.chars <= 60000 and r.last == r.n for r in per_day)
+    assert all(r.cuts <= 1 and (r.cut_rank is None or r.cut_rank == r.last) for r in per_day)
+    days = {r.local_date: r for r in jobs.capped_days(spark, folder).collect()}
+    assert all(d.kept_count <= min(200, d.message_count) and d.kept_chars <= 60000 for d in days.values())
