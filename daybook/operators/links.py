@@ -14,6 +14,11 @@ from daybook.functions.days import local_date
 from daybook.sources.schemas import LINK_KEY, MESSAGE_KEY
 
 
+def urls_of(df: DataFrame) -> F.Column:
+    """A row's distinct canonical URLs: the staged ``urls`` column when present, else from ``text``."""
+    return F.col("urls") if "urls" in df.columns else urls.message_urls(F.col("text"))
+
+
 def extract_url_candidates(messages: DataFrame) -> DataFrame:
     """One row per URL match of each text, trimmed, with its 1-based position among the matches."""
     found = messages.select(*MESSAGE_KEY, F.posexplode(urls.find_candidates(F.col("text"))).alias("_pos", "_raw"))
@@ -34,7 +39,7 @@ def extract_message_links(messages: DataFrame, keep: tuple[str, ...] = ()) -> Da
     """One row per distinct canonical URL of each message, ``link_pos`` in first-seen order."""
     found = messages.select(
         *keep, *[c for c in MESSAGE_KEY if c not in keep],
-        F.posexplode(urls.message_urls(F.col("text"))).alias("_pos", "url"),
+        F.posexplode(urls_of(messages)).alias("_pos", "url"),
     )
     return found.select(
         *keep, *[c for c in MESSAGE_KEY if c not in keep],
@@ -42,6 +47,11 @@ def extract_message_links(messages: DataFrame, keep: tuple[str, ...] = ()) -> Da
     )
 
 
+def urls_of_text() -> F.Column:
+    """Distinct canonical URLs of the ``text`` column."""
+    return urls.message_urls(F.col("text"))
+
+
 def link_count(text: F.Column) -> F.Column:
     """Number of distinct canonical URLs in a text."""
     return F.size(urls.message_urls(text)).cast("long")

@@ -72,7 +72,7 @@ def day_counts(scoped: DataFrame, kept: DataFrame, group_cols: tuple[str, ...] =
     kept_stats = kept.groupBy(*group_cols, "local_date").agg(
         F.count(F.lit(1)).alias("kept_count"),
         F.sum(F.length("text")).cast("long").alias("kept_chars"),
-        F.sum(link_ops.link_count(F.col("text"))).cast("long").alias("link_count"),
+        F.sum(F.size(link_ops.urls_of(kept))).cast("long").alias("link_count"),
         F.max(F.col("is_cut").cast("int")).alias("_any_cut"),
     )
     return totals.join(kept_stats, [*group_cols, "local_date"], "left").select(
@@ -129,7 +129,10 @@ def run_daily_digests(
     keys = [*group_cols, "digest_date"]
 
     scoped = scope_days(tables.messages(), first, last, zone, only_dates)
-    day_ops.capped_messages(scoped.drop("local_date"), zone, group_cols).write.parquet(os.path.join(stage, "kept"))
+    # kept rows are staged with their URL arrays, so every later step reuses one extraction
+    day_ops.capped_messages(scoped.drop("local_date"), zone, group_cols).withColumn(
+        "urls", link_ops.urls_of_text()
+    ).write.parquet(os.path.join(stage, "kept"))
     kept = spark.read.parquet(os.path.join(stage, "kept"))
     day_counts(scoped, kept, group_cols).write.parquet(os.path.join(stage, "counts"))
     counts = spark.read.parquet(os.path.join(stage, "counts")).withColumnRenamed("local_date", "digest_date")
