@@ -150,3 +150,18 @@ def test_scan_history_reads_json_lines_with_the_declared_schema(spark, scratch):
     rows = scan_history(spark, [path], fmt="json").orderBy("source_seq").collect()
     assert rows[0].date == " 2026-07-12T12:00:00Z" and rows[0].message == "  hi " and rows[0].sender.first_name == "Ann"
     assert rows[1].chat_id is None and rows[1].sender is None and rows[1].record_class is None
+
+
+def test_classification_does_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    import daybook.jobs as jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    a = sorted(jobs.classify_import(spark, folder).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = sorted(jobs.classify_import(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b
