@@ -29,17 +29,21 @@ def shared_root(spark: SparkSession) -> str:
     laptop), a fresh folder is made and registered; on a cluster an unset value is an error,
     because a machine-local folder would vanish with its executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="daybook-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, root)
+    except Exception:
+        # core settings can be read-only at run time; the context keeps the folder either way
+        pass
     return root
 
 
