@@ -17,12 +17,28 @@ from pyspark.sql import types as T
 from daybook.sources import schemas
 
 
+def local_path(path: str) -> str | None:
+    """The filesystem path of a local location (plain or ``file:`` URI); None for remote stores."""
+    if path.startswith("file:"):
+        return "/" + path[5:].lstrip("/")
+    return None if "://" in path else path
+
+
+def exists(path: str) -> bool:
+    """Whether a location exists; remote stores are trusted to exist."""
+    local = local_path(path)
+    return True if local is None else os.path.exists(local)
+
+
 def _has_data(path: str) -> bool:
-    if not os.path.exists(path):
-        return "://" in path  # remote stores are trusted to exist
-    if os.path.isfile(path):
+    local = local_path(path)
+    if local is None:
+        return True
+    if not os.path.exists(local):
+        return False
+    if os.path.isfile(local):
         return True
-    return any(not n.startswith(("_", ".")) for n in os.listdir(path))
+    return any(not n.startswith(("_", ".")) for n in os.listdir(local))
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:

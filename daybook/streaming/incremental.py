@@ -19,12 +19,12 @@ from daybook.functions.days import DEFAULT_ZONE, local_date
 from daybook.operators import ingest, links as link_ops, runs as run_ops
 from daybook.plans.importing import quarantine_rows
 from daybook.sources import schemas
-from daybook.sources.tables import Tables
+from daybook.sources.tables import Tables, exists
 
 
 def _earlier(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` under ``folder/batch_id=N``."""
-    if not os.path.exists(folder) and "://" not in folder:
+    if not exists(folder):
         return None
     df = spark.read.parquet(folder)
     return df.where(F.col("batch_id") < batch_id).select([f.name for f in schema.fields])
@@ -108,7 +108,7 @@ def imported_messages(tables: Tables, layout: ImportStreamLayout) -> DataFrame:
     """The stored messages table after the stream: the snapshot plus every batch's new rows."""
     spark = tables.spark
     base = tables.messages()
-    if not os.path.exists(layout.messages) and "://" not in layout.messages:
+    if not exists(layout.messages):
         return base
     added = spark.read.parquet(layout.messages).select(*schemas.MESSAGE_COLUMNS)
     return base.unionByName(added)
@@ -118,7 +118,7 @@ def stream_run_summaries(tables: Tables, layout: ImportStreamLayout) -> DataFram
     """Per-run summaries summed over batches; a replayed batch replaced its own counters."""
     runs_df = tables.import_runs()
     spark = tables.spark
-    if os.path.exists(layout.counters) or "://" in layout.counters:
+    if exists(layout.counters):
         c = spark.read.parquet(layout.counters).groupBy("run_seq").agg(
             *[F.sum(col).cast("long").alias(col) for col in run_ops.COUNTERS]
         )
@@ -150,7 +150,7 @@ def incremental_links(tables: Tables, source: str, root: str, max_files: int | N
         fresh.select(*schemas.LINK_COLUMNS).write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
     _run(stream_files(spark, source, schemas.MESSAGES, max_files), handle, os.path.join(root, "checkpoint"))
-    if not os.path.exists(out):
+    if not exists(out):
         return base
     return base.unionByName(spark.read.parquet(out).select(*schemas.LINK_COLUMNS))
 
