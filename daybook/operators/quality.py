@@ -7,37 +7,48 @@ from pyspark.sql import functions as F
 
 from daybook.functions.days import local_date
 from daybook.operators.ingest import EXISTING, NEW
-from daybook.sources.schemas import FATAL_ERROR_CODES, LINK_COLUMNS, LINK_KEY, MESSAGE_KEY
+from daybook.sources.schemas import FATAL_ERROR_CODES, LINK_KEY, MESSAGE_KEY
 
 
-def _repeated(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose key occurs more than once; every such row counts (computed per key)."""
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(F.sum("_n").alias("v"))
+def _key_rules(df: DataFrame, key: list[str], null_cond: F.Column) -> DataFrame:
+    """One pass over a table: rows breaking ``null_cond`` and rows whose key occurs more than once.
+
+    Rows are counted per key with map-side combining, so a hot key never gathers in one task.
+    """
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(null_cond).alias("_null"))
+    return per_key.agg(
+        F.coalesce(F.sum("_null"), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("repeated"),
+    )
 
 
 def audit_constraints(messages: DataFrame, links: DataFrame, digests: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per rule with the number of rows breaking it (0 when none)."""
-    def count_where(df: DataFrame, cond: F.Column) -> DataFrame:
-        return df.select(F.count_if(cond).alias("v"))
-
-    rules = [
-        ("messages_not_null", count_where(messages, F.col("source_chat_id").isNull() | F.col("source_message_id").isNull()
-                                          | F.col("sent_at").isNull() | F.col("text").isNull())),
-        ("messages_unique", _repeated(messages, MESSAGE_KEY)),
-        ("links_not_null", count_where(links, F.greatest(*[F.col(c).isNull() for c in LINK_COLUMNS]))),
-        ("links_unique", _repeated(links, LINK_KEY)),
-        ("links_orphan", links.join(messages.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(F.count(F.lit(1)).alias("v"))),
-        ("digests_unique", _repeated(digests, ["digest_date"])),
-        ("digests_counts", count_where(digests, F.coalesce(F.col("message_count") < 0, F.lit(True))
-                                       | F.coalesce(F.col("link_count") < 0, F.lit(True)))),
-        ("runs_error_code", count_where(runs, F.col("fatal_error_code").isNotNull()
-                                        & ~F.col("fatal_error_code").isin(*FATAL_ERROR_CODES))),
-    ]
-    out = None
-    for name, df in rules:
-        row = df.select(F.lit(name).alias("rule"), F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    """One row per rule with the number of rows breaking it (0 when none).
+
+    Each table is read once for its own rules; the orphan rule is an anti-join on the message key.
+    """
+    msg = _key_rules(messages, MESSAGE_KEY, F.col("source_chat_id").isNull() | F.col("source_message_id").isNull()
+                     | F.col("sent_at").isNull() | F.col("text").isNull())
+    lnk = _key_rules(links, LINK_KEY, F.col("source_chat_id").isNull() | F.col("source_message_id").isNull()
+                     | F.col("url").isNull() | F.col("created_at").isNull())
+    dig = _key_rules(digests, ["digest_date"], F.coalesce(F.col("message_count") < 0, F.lit(True))
+                     | F.coalesce(F.col("link_count") < 0, F.lit(True)))
+    orphans = links.join(messages.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(F.count(F.lit(1)).alias("v"))
+    bad_codes = runs.select(F.count_if(F.col("fatal_error_code").isNotNull()
+                                       & ~F.col("fatal_error_code").isin(*FATAL_ERROR_CODES)).alias("v"))
+
+    def rows(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+        # every rule of a table comes from the same aggregate row, so the table is read once
+        cells = [F.struct(F.lit(rule).alias("rule"), F.col(col).cast("long").alias("violations")) for rule, col in pairs]
+        return df.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
+
+    return (
+        rows(msg, [("messages_not_null", "nulls"), ("messages_unique", "repeated")])
+        .unionByName(rows(lnk, [("links_not_null", "nulls"), ("links_unique", "repeated")]))
+        .unionByName(rows(orphans, [("links_orphan", "v")]))
+        .unionByName(rows(dig, [("digests_unique", "repeated"), ("digests_counts", "nulls")]))
+        .unionByName(rows(bad_codes, [("runs_error_code", "v")]))
+    )
 
 
 def dangling_replies(messages: DataFrame) -> DataFrame:
