@@ -123,3 +123,18 @@ def test_recorded_replies_pick_latest_attempt(spark):
                                  "digest_date date, request string")
     got = {r.digest_date: (r.response, r.error_code) for r in RecordedReplies(replies).replies(reqs, ["digest_date"]).collect()}
     assert got == {d: (None, "llm_error"), dt.date(2026, 7, 13): ("y", None), dt.date(2026, 7, 14): (None, "llm_error")}
+
+
+def test_scheduled_run_rejects_naive_clocks_and_unknown_zones_before_writing(spark, scratch):
+    import pytest
+
+    msgs = messages(spark, [{"sent_at": utc(2026, 7, 12, 9), "text": "x"}])
+    t = _tables(spark, scratch, msgs)
+    summarizer = CallableSummarizer(lambda r: "{}", "m")
+    with pytest.raises(ValueError):
+        digest_plan.scheduled_digest(t, "2026-07-13T01:00:00", summarizer, Z)
+    with pytest.raises(ValueError):
+        digest_plan.scheduled_digest(t, "2026-07-13T01:00:00+00:00", summarizer, "Nowhere/Town")
+    assert not os.path.exists(os.path.join(scratch, "out"))
+    day = digest_plan.scheduled_digest(t, "2026-07-13T01:00:00+00:00", summarizer, Z).first()
+    assert day.digest_date == dt.date(2026, 7, 12) and day.status == "llm_error"
