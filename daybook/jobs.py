@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import session
+from daybook.functions import profiles
 from daybook.functions.days import DEFAULT_ZONE, previous_local_day
 from daybook.operators import days as day_ops
 from daybook.operators import digest as dg
@@ -82,18 +83,18 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_sender_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sender display name of every landed record."""
-    from daybook.functions.profiles import display_name
-
     raw = _tables(spark, data_dir).raw_messages()
-    return raw.select("run_seq", "source_seq", "sender_id", display_name(F.col("sender")).alias("sender_display_name"))
+    return raw.select(
+        "run_seq", "source_seq", "sender_id", profiles.display_name(F.col("sender")).alias("sender_display_name")
+    )
 
 
 def label_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short attachment type of every landed record."""
-    from daybook.functions.profiles import attachment_type
-
     raw = _tables(spark, data_dir).raw_messages()
-    return raw.select("run_seq", "source_seq", "media_class", attachment_type(F.col("media_class")).alias("attachment_type"))
+    return raw.select(
+        "run_seq", "source_seq", "media_class", profiles.attachment_type(F.col("media_class")).alias("attachment_type")
+    )
 
 
 def classify_import(spark: SparkSession, data_dir: str) -> DataFrame:
