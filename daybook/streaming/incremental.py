@@ -70,6 +70,10 @@ class ImportStreamLayout:
     def messages(self) -> str:
         return os.path.join(self.root, "messages")
 
+    @property
+    def outcomes(self) -> str:
+        return os.path.join(self.root, "outcomes")
+
     @property
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
@@ -89,8 +93,10 @@ def incremental_import(tables: Tables, source: str, root: str, max_files: int |
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = _earlier(spark, layout.messages, batch_id, schemas.MESSAGES)
         stored = base if earlier is None else base.unionByName(earlier)
-        classified = ingest.classify_import(ingest.listed_rows(batch, runs_df), stored)
-        classified = classified.checkpoint(eager=True)
+        # outcomes are staged once per batch id; a replay replaces them and reads them back
+        staged = _batch_path(layout.outcomes, batch_id)
+        ingest.classify_import(ingest.listed_rows(batch, runs_df), stored).write.mode("overwrite").parquet(staged)
+        classified = spark.read.parquet(staged)
         ingest.new_messages(classified).write.mode("overwrite").parquet(_batch_path(layout.messages, batch_id))
         quarantine_rows(classified).write.mode("overwrite").parquet(_batch_path(layout.quarantine, batch_id))
         counts = classified.groupBy("run_seq").agg(
