@@ -98,10 +98,6 @@ class Tables:
             out = out.unionByName(f)
         return out
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a stored table (one writer per table)."""
-        df.write.mode("append").parquet(self.target(name))
-
     def raw_messages(self) -> DataFrame:
         return read_parquet(self.spark, self.locations.get("raw_messages", []), schemas.RAW)
 

@@ -138,3 +138,16 @@ def test_scheduled_run_rejects_naive_clocks_and_unknown_zones_before_writing(spa
     assert not os.path.exists(os.path.join(scratch, "out"))
     day = digest_plan.scheduled_digest(t, "2026-07-13T01:00:00+00:00", summarizer, Z).first()
     assert day.digest_date == dt.date(2026, 7, 12) and day.status == "llm_error"
+
+
+def test_range_without_messages_publishes_only_empty_days(spark, scratch):
+    msgs = messages(spark, [{"sent_at": utc(2026, 7, 12, 9), "text": "x"}])
+    t = _tables(spark, scratch, msgs)
+    def never(request):
+        raise AssertionError("an empty day must not reach the summarizer")
+
+    res = digest_plan.run_daily_digests(t, "2026-08-01", "2026-08-02", CallableSummarizer(never, "m"), Z).collect()
+    # a call would have produced an llm_error row; only the two empty days come back
+    assert sorted((r.digest_date.day, r.status, r.model) for r in res) == [(1, "empty", "none"), (2, "empty", "none")]
+    assert t.links().count() == 0
+    assert {r.digest_date for r in t.digests().collect()} == {dt.date(2026, 8, 1), dt.date(2026, 8, 2)}
