@@ -21,6 +21,7 @@ def _check(spark, folder, name, zone="UTC"):
     df = getattr(jobs, name)(spark, folder)
     cols, rows = df.columns, df.collect()
     dcols, drows = duck_rows(folder, ORACLES[name], zone)
+    assert cols == dcols, f"columns differ: {cols} vs {dcols}"
     ok, msg = compare(cols, rows, dcols, drows, UNCOMPARED.get(name, ()))
     assert ok, msg
 
