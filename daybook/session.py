@@ -15,9 +15,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs depend on.
 
     Timestamps are instants; every local-time conversion names its zone explicitly, so the session
-    zone is pinned to UTC to make dates, casts and printed values independent of the host.
+    zone is pinned to UTC to make dates, casts and printed values independent of the host.  Written
+    tables store timestamps as UTC-adjusted microseconds, the standard Parquet type other engines
+    read as instants (Spark's legacy INT96 default reads as a zone-less time elsewhere).
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     shared_root(spark)
     return spark
 
