@@ -277,6 +277,16 @@ checked_replies AS (
 
 ORACLES: dict[str, str] = {}
 
+# Columns holding write times or fresh ids, which no statement can predict; comparisons skip them.
+WRITE_TIME_COLUMNS: dict[str, set[str]] = {
+    "insert_messages": {"imported_at"},
+    "incremental_import": {"imported_at"},
+    "insert_links": {"created_at"},
+    "incremental_links": {"created_at"},
+    "store_daily_links": {"created_at"},
+    "upsert_digests": {"digest_id", "created_at", "updated_at"},
+}
+
 ORACLES["scan_history"] = "SELECT * FROM raw_messages"
 
 ORACLES["scan_messages_between"] = f"""

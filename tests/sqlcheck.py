@@ -9,17 +9,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_messages", "import_runs", "stored_messages", "stored_links", "stored_digests", "model_responses"]
+from daybook.duckdb_sql import WRITE_TIME_COLUMNS as UNCOMPARED
 
-# Columns holding write times or fresh ids; they are never compared.
-UNCOMPARED = {
-    "insert_messages": {"imported_at"},
-    "incremental_import": {"imported_at"},
-    "insert_links": {"created_at"},
-    "incremental_links": {"created_at"},
-    "store_daily_links": {"created_at"},
-    "upsert_digests": {"digest_id", "created_at", "updated_at"},
-}
+TABLES = ["raw_messages", "import_runs", "stored_messages", "stored_links", "stored_digests", "model_responses"]
 
 
 def duck_rows(folder: str, sql: str, zone: str = "UTC") -> tuple[list[str], list[tuple]]:
