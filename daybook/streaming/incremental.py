@@ -36,7 +36,8 @@ def _batch_path(folder: str, batch_id: int) -> str:
 
 def stream_files(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
     """A file stream of Parquet data; ``source`` is a folder or a single file."""
-    reader = spark.readStream.schema(schema)
+    # no file is too old to import: late files are always processed
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if os.path.isfile(source):
