@@ -165,3 +165,15 @@ def test_classification_does_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_a_hot_key_gets_exactly_one_new_row(spark):
+    # one key re-sent 2,000 times over 20 runs, plus a few ordinary keys
+    records = [{"id": 1, "date": T, "message": f"v{i}", "run_seq": 20 - i % 20, "source_seq": 1000 + i} for i in range(2000)]
+    records += [{"id": 100 + i, "date": T, "message": "other", "run_seq": 1, "source_seq": i + 1} for i in range(20)]
+    out, c = _outcomes(spark, records, run_seqs=tuple(range(1, 21)))
+    hot = c.where("source_message_id = 1")
+    assert hot.where("outcome = 'new'").count() == 1 and hot.where("outcome = 'existing'").count() == 1999
+    winner = hot.where("outcome = 'new'").first()
+    assert (winner.run_seq, winner.source_seq) == (1, 1019)
+    assert c.where("source_message_id >= 100 and outcome = 'new'").count() == 20
