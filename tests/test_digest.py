@@ -151,3 +151,15 @@ def test_range_without_messages_publishes_only_empty_days(spark, scratch):
     assert sorted((r.digest_date.day, r.status, r.model) for r in res) == [(1, "empty", "none"), (2, "empty", "none")]
     assert t.links().count() == 0
     assert {r.digest_date for r in t.digests().collect()} == {dt.date(2026, 8, 1), dt.date(2026, 8, 2)}
+
+
+def test_a_summarizer_call_over_its_time_limit_is_an_error(spark):
+    import time
+
+    def slow(request):
+        time.sleep(5)
+        return json.dumps({"output_text": "late"})
+
+    reqs = spark.createDataFrame([(dt.date(2026, 7, 12), "{}")], "digest_date date, request string")
+    row = CallableSummarizer(slow, "m", max_concurrent=1, timeout=0.5).replies(reqs, ["digest_date"]).first()
+    assert (row.response, row.error_code) == (None, "llm_error")
