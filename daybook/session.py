@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,3 +53,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_area(spark: SparkSession, label: str) -> str:
     """A fresh, empty location under the shared folder for one run of one job."""
     return os.path.join(shared_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """The rows written to the shared folder and read back.
+
+    This cuts the lineage, so a lost executor costs a read rather than the work before, and it tells
+    the planner the table's size, so that it broadcasts only what it has seen to be small.
+    """
+    path = new_area(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
