@@ -131,8 +131,7 @@ _PARSED = f"""
    END)"""
 
 _CLASSIFIED = f"""
-landed AS (SELECT r.*, row_number() OVER () AS landed_pos FROM raw_messages r),
-listed AS (SELECT * FROM landed WHERE run_seq IN (SELECT run_seq FROM import_runs)),
+listed AS (SELECT * FROM raw_messages WHERE run_seq IN (SELECT run_seq FROM import_runs)),
 norm AS (
   SELECT *,
     coalesce(chat_id, 0) AS source_chat_id, coalesce(id, 0) AS source_message_id,
@@ -151,7 +150,8 @@ judged AS (
   FROM norm),
 acc AS (
   SELECT *, row_number() OVER (PARTITION BY source_chat_id, source_message_id
-      ORDER BY run_seq, source_seq, landed_pos) AS key_rank,
+      ORDER BY run_seq, source_seq, message COLLATE "binary" NULLS FIRST, date COLLATE "binary" NULLS FIRST,
+               sender_id NULLS FIRST, media_class COLLATE "binary" NULLS FIRST, reply_to_msg_id NULLS FIRST) AS key_rank,
     EXISTS (SELECT 1 FROM stored_messages s WHERE s.source_chat_id = judged.source_chat_id
             AND s.source_message_id = judged.source_message_id) AS is_stored
   FROM judged WHERE state IS NULL),

@@ -8,7 +8,7 @@ occurrence of a key wins; text differences do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import profiles, timestamps
@@ -19,6 +19,9 @@ NEW, EXISTING, SKIPPED, ERROR = "new", "existing", "skipped", "error"
 # Order of outcomes among rows that share a source position, used for progress checkpoints.
 OUTCOME_ORDER = (NEW, EXISTING, SKIPPED, ERROR)
 
+# Which of several rows landed at one source position is taken: the smallest in these columns.
+CONTENT_ORDER = ("message", "date", "sender_id", "media_class", "reply_to_msg_id")
+
 
 def normalize_messages(raw: DataFrame) -> DataFrame:
     """One normalized row per landed record: ids defaulted to 0, send time parsed, names derived."""
@@ -71,33 +74,35 @@ def listed_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
 def classify_import(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Every landed row with its outcome, reject reason and the fields a stored message takes.
 
-    Each landed row gets a row id at the scan, before any filter, so both reads of the landed
-    table number rows alike; within a file it follows landing order.  An aggregate finds, per key,
-    the smallest (run_seq, source_seq, row id) among accepted rows, so of two rows landed at the
-    same position the earlier one wins; the aggregate combines map-side, so
-    a key repeated across many runs never piles up before the shuffle.  One left join then gives
-    every row its outcome: the row holding its key's minimum is ``new`` unless the key is already
-    stored, every other accepted row is ``existing``.  A hot key only makes the join's streamed
-    side skewed, which adaptive execution splits, since the per-key side has one row per key.
+    An aggregate finds the smallest (run_seq, source_seq) per key among the accepted rows; it combines
+    map-side, so a key repeated across many runs never piles up before the shuffle.  One left join
+    then tells every row its key's first position and whether the key is stored already.  Rows that
+    share the first position are put in order by their content, and the first of them is ``new``;
+    nothing depends on how rows happen to be partitioned or read.
     """
     content = content_condition()
-    judged = raw.withColumn("_row", F.monotonically_increasing_id()).select(
+    judged = raw.select(
         "*",
         F.coalesce("chat_id", F.lit(0).cast("long")).alias("source_chat_id"),
         F.coalesce("id", F.lit(0).cast("long")).alias("source_message_id"),
         F.when(content, timestamps.reject_reason(F.col("id"), F.col("date"))).alias("reject_reason"),
         content.alias("_content"),
     )
-    order = F.struct("run_seq", "source_seq", "_row")
+    position = F.struct("run_seq", "source_seq")
     accepted = judged.where(F.col("_content") & F.col("reject_reason").isNull())
-    firsts = accepted.groupBy(*MESSAGE_KEY).agg(F.min_by(F.col("_row"), order).alias("_first_row"))
+    firsts = accepted.groupBy(*MESSAGE_KEY).agg(F.min(position).alias("_first"))
     stored_keys = stored.select(*MESSAGE_KEY).withColumn("_stored", F.lit(True))
     per_key = firsts.join(stored_keys, MESSAGE_KEY, "left")
-    out = judged.join(per_key, MESSAGE_KEY, "left")
+    is_first = (
+        F.col("_content") & F.col("reject_reason").isNull() & F.col("_stored").isNull() & (position == F.col("_first"))
+    )
+    joined = judged.join(per_key, MESSAGE_KEY, "left").withColumn("_is_first", F.coalesce(is_first, F.lit(False)))
+    tied = Window.partitionBy("run_seq", "source_seq", *MESSAGE_KEY, "_is_first").orderBy(*CONTENT_ORDER)
+    out = joined.withColumn("_tie", F.row_number().over(tied))
     outcome = (
         F.when(~F.col("_content"), F.lit(SKIPPED))
         .when(F.col("reject_reason").isNotNull(), F.lit(ERROR))
-        .when(F.col("_stored").isNull() & (F.col("_row") == F.col("_first_row")), F.lit(NEW))
+        .when(F.col("_is_first") & (F.col("_tie") == 1), F.lit(NEW))
         .otherwise(F.lit(EXISTING))
     )
     accepted_now = F.col("_content") & F.col("reject_reason").isNull()

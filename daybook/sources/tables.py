@@ -17,28 +17,29 @@ from pyspark.sql import types as T
 from daybook.sources import schemas
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path of a local location (plain or ``file:`` URI); None for remote stores."""
-    if path.startswith("file:"):
-        return "/" + path[5:].lstrip("/")
-    return None if "://" in path else path
+def _store(path: str):
+    """The file system that holds a location, local or remote, and the location as it names it."""
+    context = SparkSession.active().sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def exists(path: str) -> bool:
-    """Whether a location exists; remote stores are trusted to exist."""
-    local = local_path(path)
-    return True if local is None else os.path.exists(local)
+    store, location = _store(path)
+    return store.exists(location)
+
+
+def is_file(path: str) -> bool:
+    store, location = _store(path)
+    return store.exists(location) and store.getFileStatus(location).isFile()
 
 
 def _has_data(path: str) -> bool:
-    local = local_path(path)
-    if local is None:
-        return True
-    if not os.path.exists(local):
+    """Whether a location holds anything that is not a marker or work in progress."""
+    store, location = _store(path)
+    if not store.exists(location):
         return False
-    if os.path.isfile(local):
-        return True
-    return any(not n.startswith(("_", ".")) for n in os.listdir(local))
+    return is_file(path) or any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(location))
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:

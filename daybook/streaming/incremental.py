@@ -14,19 +14,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.functions.days import DEFAULT_ZONE, local_date
 from daybook.operators import ingest, links as link_ops, runs as run_ops
 from daybook.plans.importing import quarantine_rows
 from daybook.sources import schemas
-from daybook.sources.tables import Tables, exists
+from daybook.sources.tables import Tables, exists, is_file
 
 
 def _earlier(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` under ``folder/batch_id=N``."""
     if not exists(folder):
         return None
-    df = spark.read.parquet(folder)
+    # a declared schema, as a stop within the first batch leaves a folder without any finished file
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(folder)
     return df.where(F.col("batch_id") < batch_id).select([f.name for f in schema.fields])
 
 
@@ -40,7 +42,7 @@ def stream_files(spark: SparkSession, source: str, schema, max_files: int | None
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(source):
+    if is_file(source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     return reader.parquet(source)
