@@ -53,21 +53,22 @@ def measure(docs: DataFrame, name: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     columns = docs.columns
-    words, hashes, windows = (free_name(docs, n) for n in ("_words", "_hashes", "_windows"))
-    split = docs.withColumn(words, F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-    hashed = split.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
-    count = F.size(hashes)
-
-    def window_hash(start: Column) -> Column:
-        return F.xxhash64(*[F.get(F.col(hashes), start + F.lit(k)) for k in range(WINDOW)])
-
-    windowed = hashed.withColumn(
-        windows,
-        F.when(
-            count >= WINDOW,
-            F.transform(F.sequence(F.lit(0), count - WINDOW), window_hash),
-        ).otherwise(F.array().cast("array<bigint>")),
+    words, hashes, pairs, fours, windows = (free_name(docs, n) for n in ("_words", "_hashes", "_pairs", "_fours", "_windows"))
+
+    def joined(array: str, apart: int) -> Column:
+        """The hash of each element with the one so many places on."""
+        shifted = F.slice(array, F.lit(apart + 1), F.size(array))
+        return F.zip_with(array, shifted, lambda a, b: F.xxhash64(a, b))
+
+    # a window's hash joins two of four words, each joining two pairs
+    hashed = (
+        docs.withColumn(words, F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+        .withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
+        .withColumn(pairs, joined(hashes, 1))
+        .withColumn(fours, joined(pairs, 2))
     )
+    complete = F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0))
+    windowed = hashed.withColumn(windows, F.slice(joined(fours, 4), F.lit(1), complete))
     repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     counts = (
         F.size(words),
@@ -76,9 +77,10 @@ def measure(docs: DataFrame, name: str) -> DataFrame:
         F.size(lines) - F.size(F.array_distinct(lines)),
         F.when(repeats, _repeat_words(F.col(windows), F.size(windows))).otherwise(0),
     )
-    counted = F.struct(*[c.cast("long").alias(n) for c, n in zip(counts, COUNTS)])
-    # filters on the counts stop at a generator; pushed below, they would hash all words again for each window
-    return windowed.select(*columns, F.explode(F.array(counted)).alias(name))
+    # Filters on the counts must not move below this select, where they would count all words again.  Spark
+    # leaves them above values that depend on where a row is read, so nothing times the partition is added.
+    counts = (counts[0] + F.spark_partition_id() * 0, *counts[1:])
+    return windowed.select(*columns, F.struct(*[c.cast("long").alias(n) for c, n in zip(counts, COUNTS)]).alias(name))
 
 
 def base_failed(q: Column) -> Column:
