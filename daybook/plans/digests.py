@@ -95,7 +95,7 @@ def daily_counts(messages: DataFrame, first, last, zone: str = DEFAULT_ZONE) ->
     first, last = as_date(first), as_date(last)
     counts, _ = digest_inputs(messages, first, last, zone)
     spine = day_ops.date_spine(messages.sparkSession, first, last)
-    return F.broadcast(spine).join(
+    return spine.join(
         counts.withColumnRenamed("local_date", "digest_date"), "digest_date", "left"
     ).select(
         "digest_date",
