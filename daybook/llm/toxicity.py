@@ -2,8 +2,10 @@
 
 One model is counted on toxic documents, one on ordinary ones.  Both back off to the same lower-order
 distribution, built from the continuation counts of all documents together, so an expression too
-rare to say anything about a class scores alike under both.  What separates them is how much likelier
-a text is under the toxic model, per word; a logistic curve turns this into a score.
+rare to say anything about a class scores alike under both.  A toxic text is ordinary but for a few
+words, so it is taken as a mixture: a word is toxic with a small probability, and ordinary otherwise.
+What separates the classes is how much likelier a text is under this mixture, per distinct word; a
+logistic curve turns this into a score.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 START, END = "\x02", "\x03"
-ORDER = 5
+ORDER = 4
 DISCOUNT = 0.95
+#: Share of the words of a toxic text that are toxic.
+TOXIC_SHARE = 0.01
 #: Grams seen less often in all labelled documents are left to the shared counts of shorter ones.
 LEAST_COUNT = 2
 #: The model goes to every task, so its size is bounded: the most frequent grams are kept.
@@ -46,6 +50,7 @@ def grams_of(word: str) -> Iterator[str]:
 def count_grams(labelled: DataFrame) -> DataFrame:
     """``gram``, ``toxic`` and ``ordinary`` counts over the texts of all labelled documents.
 
+    A text counts each of its words once, so that one which repeats itself teaches no more than others.
     Tasks count words first and their characters once per distinct word, so little is shuffled.
     """
 
@@ -67,7 +72,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1)):
-                words[label.as_py()].update(WORD.findall((text.as_py() or "").lower()))
+                words[label.as_py()].update(set(WORD.findall((text.as_py() or "").lower())))
                 if len(words[0]) + len(words[1]) > 500_000:
                     yield flush()
         yield flush()
@@ -91,20 +96,24 @@ class Model:
         return self.__dict__ | {"words": {}}
 
     def word(self, word: str) -> float:
-        """Log-likelihood ratio of one word, remembered for the words met most recently."""
+        """Log-likelihood ratio of one word, mixed to ordinary, remembered for the words met most recently."""
         known = self.words.get(word)
         if known is None:
             if len(self.words) > 300_000:
                 self.words.clear()
-            known = self.words[word] = sum(
+            toxic = sum(
                 ratio if (ratio := self.grams.get(g)) is not None else self.contexts.get(g[:-1], 0.0) for g in grams_of(word)
             )
+            known = self.words[word] = math.log(1 - TOXIC_SHARE + TOXIC_SHARE * math.exp(min(toxic, 50.0)))
         return known
 
     def ratio(self, text: str | None) -> float:
-        """Mean log-likelihood ratio per word; 0 without words."""
-        words = WORD.findall((text or "").lower())
-        return sum(map(self.word, words)) / len(words) if words else 0.0
+        """Root of the mean log-likelihood ratio per distinct word; 0 without words or if the mean is negative.
+
+        The root keeps texts with very many toxic words from stretching the scale for all others.
+        """
+        words = sorted(set(WORD.findall((text or "").lower())))
+        return math.sqrt(max(0.0, sum(map(self.word, words)) / len(words))) if words else 0.0
 
     def score(self, ratio: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * ratio + self.offset, -50, 50)))
@@ -174,7 +183,7 @@ def fit_curve(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def with_ratio(docs: DataFrame, model: Model, name: str) -> DataFrame:
-    """The rows with ``name``, the mean log-likelihood ratio per word of the whole text."""
+    """The rows with ``name``, the ratio of the whole text between both models."""
     position = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +217,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5) of every document.
 
-    Null and empty texts get the score of a text that is equally likely under both models.
+    Null and empty texts get the score of a text that is no likelier under the toxic model.
     """
     model = learn(docs, labels)
     rated = with_ratio(docs.select("doc_id", "text"), model, "ratio")
