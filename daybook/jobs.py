@@ -24,7 +24,7 @@ from daybook.operators import days as day_ops
 from daybook.operators import digest as dg
 from daybook.operators import ingest, links as link_ops, quality, runs as run_ops, threads
 from daybook.plans import digests as digest_plan
-from daybook.plans import importing, linking, publishing
+from daybook.plans import importing, linking, publishing, upkeep
 from daybook.plans.summarizers import RecordedReplies
 from daybook.sources import tables as tbl
 from daybook.streaming import incremental
@@ -37,6 +37,7 @@ REFRESH_LAST = dt.date(2026, 5, 31)
 SCAN_START = dt.datetime(2026, 4, 1, 21, 0, tzinfo=dt.UTC)
 SCAN_END = dt.datetime(2026, 4, 8, 21, 0, tzinfo=dt.UTC)
 AS_OF = "2026-04-13T01:00:00+00:00"
+DELETED_SENDERS = [6000000000, 6000000001, 6000000002]
 
 
 def _tables(spark: SparkSession, data_dir: str, label: str | None = None) -> tbl.Tables:
@@ -176,6 +177,38 @@ def incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.imported_messages(t, layout)
 
 
+def resume_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An import broken off after it stored its messages, then finished: each run's state at both times."""
+    t = _tables(spark, data_dir, "resume-import")
+    importing.store_new_messages(t, importing.begin_import(t))
+    at_stop = session.staged(importing.latest_run_states(importing.read_ledger(t)), "states-at-stop")
+    result = importing.import_history(t)
+    latest = importing.latest_run_states(result.ledger).join(
+        at_stop.select("run_id", F.col("status").alias("status_at_stop")), "run_id"
+    )
+    return t.import_runs().select("run_seq", "run_id").join(latest, "run_id").select(
+        "run_seq", "run_id", "status_at_stop", "status", *run_ops.COUNTERS, "error_code"
+    )
+
+
+def import_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wall time of every import run with the number of rows it landed."""
+    t = _tables(spark, data_dir)
+    return run_ops.import_run_durations(t.import_runs(), t.run_finishes(), t.raw_messages())
+
+
+def compact_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages rewritten in folders by date, so that one day is read alone."""
+    columns = ["source_chat_id", "source_message_id", "sent_at", "sent_date", "sender_id", "sender_display_name", "text",
+               "attachment_type", "reply_to_message_id", "imported_at", "run_seq", "source_seq"]
+    return upkeep.compact_messages(_tables(spark, data_dir, "compact")).select(*columns)
+
+
+def delete_sender_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes what three senders wrote, with its links; one row per date whose digest this changes."""
+    return upkeep.delete_sender_messages(_tables(spark, data_dir, "delete-senders"), DELETED_SENDERS, ZONE)
+
+
 # ---- days and caps ---------------------------------------------------------------------------
 
 def bucket_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +285,11 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.reply_thread_roots(t.messages())
 
 
+def related_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of each chat grouped by replies and by links shared on the same day."""
+    return threads.related_message_groups(_tables(spark, data_dir).messages(), ZONE)
+
+
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each declared rule of the stored tables."""
     t = _tables(spark, data_dir)
@@ -444,7 +482,10 @@ def refresh_digests_after_import(spark: SparkSession, data_dir: str) -> DataFram
     touched_path = os.path.join(t.write_root, "touched_dates")
     touched.write.parquet(touched_path)
     touched = spark.read.parquet(touched_path)
-    digest_plan.run_daily_digests(t, None, None, RecordedReplies(t.responses()), ZONE, only_dates=touched)
+    digest_plan.run_daily_digests(
+        t, None, None, RecordedReplies(t.responses()), ZONE, only_dates=touched,
+        export_folder=os.path.join(t.write_root, "digest_texts"),
+    )
     counts, _ = digest_plan.digest_inputs(t.messages(), None, None, ZONE, only_dates=touched)
     counts = counts.withColumnRenamed("local_date", "digest_date")
     return touched.join(counts, "digest_date").select(

@@ -52,11 +52,6 @@ def urls_of_text() -> F.Column:
     return urls.message_urls(F.col("text"))
 
 
-def link_count(text: F.Column) -> F.Column:
-    """Number of distinct canonical URLs in a text."""
-    return F.size(urls.message_urls(text)).cast("long")
-
-
 def dated_links(messages: DataFrame, zone: str) -> DataFrame:
     """Links of every message with the message's local date and send time."""
     d = messages.select(*MESSAGE_KEY, "sent_at", "text", local_date(F.col("sent_at"), zone).alias("local_date"))

@@ -85,15 +85,20 @@ def import_checkpoints(classified: DataFrame, runs: DataFrame, interval: int = D
     )
 
 
+def running_states(runs: DataFrame) -> DataFrame:
+    """The first state of each run, ``running`` with nothing processed."""
+    return runs.select(
+        "run_id", F.lit(0).cast("long").alias("state_seq"), "source_chat_ref", "started_at", F.lit("running").alias("status"),
+        *[F.lit(0).cast("long").alias(c) for c in COUNTERS], F.lit(None).cast("string").alias("error_code"),
+    )
+
+
 def import_run_ledger(
     summary: DataFrame, checkpoints: DataFrame, interval: int = DEFAULT_CHECKPOINT_INTERVAL
 ) -> DataFrame:
     """Every state of each run: ``running`` at 0, one per checkpoint, then the final status."""
     ident = summary.select("run_id", "source_chat_ref", "started_at")
-    start = summary.select(
-        "run_id", F.lit(0).cast("long").alias("state_seq"), F.lit("running").alias("status"),
-        *[F.lit(0).cast("long").alias(c) for c in COUNTERS], F.lit(None).cast("string").alias("error_code"),
-    )
+    start = running_states(summary).drop("source_chat_ref", "started_at")
     middle = checkpoints.select(
         "run_id", F.col("checkpoint").alias("state_seq"), F.lit("running").alias("status"),
         *COUNTERS, F.lit(None).cast("string").alias("error_code"),
@@ -126,3 +131,13 @@ def runs_to_retry(runs: DataFrame, raw: DataFrame) -> DataFrame:
         "source_chat_ref", "run_seq", "run_id", F.col("fatal_error_code").alias("error_code"), "started_at",
         F.coalesce("landed_rows", F.lit(0).cast("long")).alias("landed_rows"),
     )
+
+
+def import_run_durations(runs: DataFrame, finishes: DataFrame, raw: DataFrame) -> DataFrame:
+    """Wall time and landed rows of every run; a run without a finish time has no duration."""
+    landed = raw.groupBy("run_seq").agg(F.count(F.lit(1)).alias("processed"))
+    seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    return runs.join(finishes, "run_seq", "left").join(landed, "run_seq", "left").select(
+        "run_seq", "run_id", "source_chat_ref", "started_at", "finished_at", seconds.alias("duration_seconds"),
+        F.coalesce("processed", F.lit(0).cast("long")).alias("processed"),
+    )

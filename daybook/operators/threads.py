@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from daybook.operators.components import connected_components
+from daybook.operators.links import dated_links
 
 
 def reply_thread_roots(messages: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def reply_thread_roots(messages: DataFrame) -> DataFrame:
         "done", F.col("done") | F.coalesce("ptr_is_root", F.lit(False))
     ).drop("ptr_is_root", "_seed").checkpoint(eager=True)
     resolved = state.where("done").count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         hop = state.select(
             "source_chat_id",
             F.col("source_message_id").alias("ptr"),
@@ -70,3 +71,28 @@ def reply_thread_roots(messages: DataFrame) -> DataFrame:
         F.when(F.col("done"), F.col("ptr")).alias("root_message_id"),
         F.when(F.col("done"), F.col("dist")).alias("depth"),
     )
+
+
+def related_message_groups(messages: DataFrame, zone: str) -> DataFrame:
+    """Messages of a chat connected by replies, or by a link they share on one local day.
+
+    ``group_message_id`` is the smallest message id of the group, ``group_size`` its number of messages.
+    Messages with a common link are tied to the first of them rather than to one another.
+    """
+    nodes = messages.select(F.struct("source_chat_id", "source_message_id").alias("node"), "source_chat_id", "reply_to_message_id")
+    replies = nodes.select(F.col("node").alias("a"), F.struct("source_chat_id", F.col("reply_to_message_id").alias("source_message_id")).alias("b"))
+    replies = replies.join(nodes.select(F.col("node").alias("b")), "b", "left_semi").select("a", "b")
+    shared = ["source_chat_id", "local_date", "url"]
+    links = dated_links(messages, zone).select(*shared, "source_message_id")
+    first = links.groupBy(*shared).agg(F.min("source_message_id").alias("_first"), F.max("source_message_id").alias("_last"))
+    ties = links.join(first.where("_first < _last"), shared).select(
+        F.struct("source_chat_id", "source_message_id").alias("a"), F.struct("source_chat_id", F.col("_first").alias("source_message_id")).alias("b")
+    )
+    groups = connected_components(replies.unionByName(ties))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    found = groups.join(sizes, "component")
+    return nodes.join(found, "node", "left").select(
+        "node.source_chat_id", "node.source_message_id",
+        F.coalesce("component.source_message_id", "node.source_message_id").alias("group_message_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+    )

@@ -188,7 +188,8 @@ def run_daily_digests(
             publishing.export_digest_text(published, export_folder)
     else:
         published = results.where(F.col("status") == dg.OK)
-        published.write.mode("append").parquet(tables.target("chat_digests"))
+        versioned = published.withColumn("version", F.unix_micros(F.current_timestamp()))
+        versioned.write.mode("append").parquet(tables.target("chat_digests"))
     return results.select(*group_cols, *DIGEST_COLUMNS)
 
 

@@ -1,8 +1,12 @@
 """Batch import: landed records into the stored messages table, exactly once per key.
 
-Outcomes are computed once and staged to the shared folder before anything is appended, because
-re-evaluating the classification after the append would see the new rows as already stored.
-New messages, quarantined rejects and run states are then written from the staged outcomes.
+An import first records its runs as ``running``.  Outcomes are then computed once and staged to the shared
+folder before anything is appended, because re-evaluating the classification after the append would see
+the new rows as already stored.  New messages, quarantined rejects and run states are written from
+the staged outcomes, final states last.  An import that was broken off is found by its missing final
+states, and the next call finishes it from where it stopped.
+
+Only one import may run on a write folder at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators import ingest, runs
-from daybook.sources.tables import Tables
+from daybook.sources.tables import Tables, finished, subfolders
 
 QUARANTINE_COLUMNS = ["run_seq", "source_seq", "chat_id", "id", "date", "message", "reject_reason"]
 
@@ -44,52 +48,72 @@ def latest_run_states(ledger: DataFrame) -> DataFrame:
     return best.select("run_id", "_s.*")
 
 
-def import_history(tables: Tables, interval: int = runs.DEFAULT_CHECKPOINT_INTERVAL) -> ImportResult:
-    """Import every landed row of the listed runs; returns what was written, read back from storage."""
-    spark = tables.spark
-    # attempt labels sort by start time
+def _states_folder(tables: Tables, label: str, phase: str) -> str:
+    return os.path.join(tables.target("import_ledger"), f"_import={label}", f"phase={phase}")
+
+
+def broken_off(tables: Tables) -> str | None:
+    """The label of an import that began and has not recorded its final states."""
+    for name in subfolders(tables.target("import_ledger")):
+        label = name.removeprefix("_import=")
+        if finished(_states_folder(tables, label, "begun")) and not finished(_states_folder(tables, label, "ended")):
+            return label
+    return None
+
+
+def begin_import(tables: Tables) -> str:
+    """Record every run that has no state yet as ``running``; returns the import's label."""
+    # labels sort by start time
     label = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    new_runs = tables.import_runs()
+    if any(finished(_states_folder(tables, n.removeprefix("_import="), "begun")) for n in subfolders(tables.target("import_ledger"))):
+        new_runs = new_runs.join(read_ledger(tables).select("run_id"), "run_id", "left_anti")
+    runs.running_states(new_runs).write.mode("overwrite").parquet(_states_folder(tables, label, "begun"))
+    return label
+
+
+def store_new_messages(tables: Tables, label: str) -> tuple[DataFrame, str]:
+    """Stage the outcomes of all landed rows and append the new messages; steps already done are kept."""
     staging = os.path.join(tables.target("import_staging"), label)
+    if not finished(staging):
+        raw = ingest.listed_rows(tables.raw_messages(), tables.import_runs())
+        ingest.classify_import(raw, tables.messages()).write.mode("overwrite").parquet(staging)
+    outcomes = tables.spark.read.parquet(staging)
+    added = os.path.join(tables.target("stored_messages"), f"import={label}")
+    if not finished(added):
+        # sorted by send time within each file, so Parquet statistics let day-range scans skip row groups
+        ingest.new_messages(outcomes).sortWithinPartitions("sent_at").write.mode("overwrite").parquet(added)
+    return outcomes, added
+
+
+def import_history(tables: Tables, interval: int = runs.DEFAULT_CHECKPOINT_INTERVAL) -> ImportResult:
+    """Import every landed row of the listed runs; returns what was written, read back from storage.
+
+    If an earlier import was broken off, this finishes that one, over the rows it had taken; rows that
+    landed since are left to the next call.  Rejected rows and states are stored once per run, by the
+    import that recorded the run first.
+    """
+    spark = tables.spark
+    label = broken_off(tables) or begin_import(tables)
+    outcomes, added = store_new_messages(tables, label)
     runs_df = tables.import_runs()
-    raw = ingest.listed_rows(tables.raw_messages(), runs_df)
-    ingest.classify_import(raw, tables.messages()).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-
-    added_path = os.path.join(tables.target("stored_messages"), f"import={label}")
-    # sorted by send time within each file, so Parquet statistics let day-range scans skip row groups
-    ingest.new_messages(staged).sortWithinPartitions("sent_at").write.mode("overwrite").parquet(added_path)
-    # quarantine rows and run states are appended under this attempt's label; readers keep each
-    # run's latest attempt, so a replayed import leaves one visible copy and nothing is rewritten
-    _append_attempt(quarantine_rows(staged), tables.target("quarantine"), label)
-    summary = runs.import_summary(staged, runs_df)
-    checkpoints = runs.import_checkpoints(staged, runs_df, interval)
-    ledger = runs.import_run_ledger(summary, checkpoints, interval)
-    _append_attempt(ledger, tables.target("import_ledger"), label)
-    ledger_rows = read_ledger(tables).join(runs_df.select("run_id"), "run_id", "left_semi")
-    return ImportResult(
-        outcomes=staged,
-        summary=summary,
-        ledger=ledger_rows,
-        added=spark.read.parquet(added_path),
-        tables=tables,
-    )
-
-
-def _append_attempt(df: DataFrame, folder: str, label: str) -> None:
-    df.write.mode("append").parquet(os.path.join(folder, f"_import={label}"))
-
-
-def _latest_attempt(df: DataFrame, run_col: str) -> DataFrame:
-    latest = df.groupBy(run_col).agg(F.max("_import").alias("_import"))
-    return df.join(latest, [run_col, "_import"], "left_semi").drop("_import")
+    begun = spark.read.parquet(_states_folder(tables, label, "begun"))
+    own_runs = runs_df.join(begun.select("run_id"), "run_id", "left_semi")
+    rejects = quarantine_rows(outcomes).join(own_runs.select("run_seq"), "run_seq", "left_semi").select(*QUARANTINE_COLUMNS)
+    rejects.write.mode("overwrite").parquet(os.path.join(tables.target("quarantine"), f"_import={label}"))
+    summary = runs.import_summary(outcomes, runs_df)
+    checkpoints = runs.import_checkpoints(outcomes, own_runs, interval)
+    states = runs.import_run_ledger(runs.import_summary(outcomes, own_runs), checkpoints, interval)
+    states.where("state_seq > 0").write.mode("overwrite").parquet(_states_folder(tables, label, "ended"))
+    ledger = read_ledger(tables).join(runs_df.select("run_id"), "run_id", "left_semi")
+    return ImportResult(outcomes=outcomes, summary=summary, ledger=ledger, added=spark.read.parquet(added), tables=tables)
 
 
 def read_quarantine(tables: Tables) -> DataFrame:
-    """Quarantined rows of every imported run, from each run's latest import attempt."""
-    q = tables.spark.read.parquet(tables.target("quarantine"))
-    return _latest_attempt(q, "run_seq").select(*QUARANTINE_COLUMNS)
+    """Quarantined rows of every imported run."""
+    return tables.spark.read.parquet(tables.target("quarantine")).select(*QUARANTINE_COLUMNS)
 
 
 def read_ledger(tables: Tables) -> DataFrame:
-    """Run states of every imported run, from each run's latest import attempt."""
-    return _latest_attempt(tables.spark.read.parquet(tables.target("import_ledger")), "run_id")
+    """All states of every imported run, those of an import under way included."""
+    return tables.spark.read.parquet(tables.target("import_ledger")).drop("_import", "phase")

@@ -24,8 +24,7 @@ def store_links(tables: Tables, candidates: DataFrame) -> DataFrame:
 
 
 def prune_orphan_links(tables: Tables) -> Tables:
-    """Rewrite the links table keeping only links whose message is stored."""
+    """Rewrite the links table, for every later reader, keeping only links whose message is stored."""
     kept = link_ops.prune_orphan_links(tables.links(), tables.messages())
-    path = os.path.join(tables.target("stored_links_pruned"), uuid.uuid4().hex[:12])
-    kept.write.mode("overwrite").parquet(path)
-    return tables.replaced("stored_links", path)
+    tables.rewrite("stored_links", kept.select(*LINK_COLUMNS))
+    return tables

@@ -32,7 +32,8 @@ class CallableSummarizer:
     into digest text happens afterwards, in Spark.
 
     ``max_concurrent`` bounds how many calls run at once across the cluster (one task per slot);
-    ``timeout`` seconds bound each call.  There is no retry.
+    ``timeout`` seconds bound each call.  There is no retry.  A call that outlives its time keeps its
+    slot until it returns, so requests that wait for the slot longer than ``timeout`` fail as well.
     """
 
     def __init__(self, fn: Callable[[str], str], model: str, max_concurrent: int = 4, timeout: float = 60.0):
@@ -52,12 +53,12 @@ class CallableSummarizer:
                     out, errs = [], []
                     for req in pdf["request"]:
                         try:
-                            reply = pool.submit(fn, req).result(timeout=timeout)
+                            call = pool.submit(fn, req)
+                            reply = call.result(timeout=timeout)
                             ok = isinstance(reply, str)
                         except concurrent.futures.TimeoutError:
-                            # the stuck call keeps its thread; later calls get a fresh one
-                            pool.shutdown(wait=False, cancel_futures=True)
-                            pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
+                            # one that still waits for the slot must not be called later on
+                            call.cancel()
                             reply, ok = None, False
                         except Exception:
                             reply, ok = None, False

@@ -106,3 +106,5 @@ FATAL_ERROR_CODES = (
     "database_error",
     "internal_error",
 )
+
+RUN_FINISHES = T.StructType([T.StructField("run_seq", T.LongType()), T.StructField("finished_at", T.TimestampType())])

@@ -42,6 +42,19 @@ def _has_data(path: str) -> bool:
     return is_file(path) or any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(location))
 
 
+def subfolders(path: str) -> list[str]:
+    """Names of the folders at a location, sorted; none if it doesn't exist."""
+    store, location = _store(path)
+    if not store.exists(location):
+        return []
+    return sorted(f.getPath().getName() for f in store.listStatus(location) if f.isDirectory())
+
+
+def finished(path: str) -> bool:
+    """Whether a write to this location has ended."""
+    return exists(os.path.join(path, "_SUCCESS"))
+
+
 def read_parquet(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     """Read Parquet locations with a declared schema; absent or empty locations read as no rows."""
     live = [p for p in paths if _has_data(p)]
@@ -56,8 +69,9 @@ class Tables:
     """Locations of the landed and stored tables a job reads, and the folder its writes go to.
 
     Each stored table is read as the union of its snapshot locations and its folder under
-    ``write_root``, where appends land.  Digests are kept as versions and read through a
-    latest-version view.
+    ``write_root``, where appends land.  A rewrite puts a whole new copy under ``write_root``; once it is
+    complete, every reader and every later append uses it in place of all before it.  Digests are kept
+    as versions and read through a latest-version view.
     """
 
     spark: SparkSession
@@ -67,10 +81,32 @@ class Tables:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, write_root: str | None = None) -> "Tables":
         names = ["raw_messages", "import_runs", "stored_messages", "stored_links",
-                 "stored_digests", "model_responses"]
+                 "stored_digests", "model_responses", "run_finishes"]
         return cls(spark, {n: [os.path.join(folder, f"{n}.parquet")] for n in names}, write_root)
 
+    def rewritten(self, name: str) -> str | None:
+        """The latest complete rewrite of a stored table."""
+        if not self.write_root:
+            return None
+        folder = os.path.join(self.write_root, f"{name}_rewritten")
+        complete = [n for n in subfolders(folder) if finished(os.path.join(folder, n, "base"))]
+        return os.path.join(folder, complete[-1]) if complete else None
+
+    def rewrite(self, name: str, rows: DataFrame, by: tuple[str, ...] = ()) -> None:
+        """Replace a stored table for every later reader, arranged in folders of the columns ``by``.
+
+        The rows may come from the table itself: what is stored stays in place until the new copy is
+        complete, so a stop midway changes nothing.
+        """
+        folder = os.path.join(self.write_root or "", f"{name}_rewritten")
+        begun = subfolders(folder)
+        following = os.path.join(folder, f"{int(begun[-1]) + 1 if begun else 1:08d}")
+        rows.write.partitionBy(*by).parquet(os.path.join(following, "base"))
+
     def paths(self, name: str) -> list[str]:
+        copy = self.rewritten(name)
+        if copy:
+            return [os.path.join(copy, "base"), self.target(name)]
         out = list(self.locations.get(name, []))
         if self.write_root and name in _APPENDABLE:
             out.append(self.target(name))
@@ -79,19 +115,11 @@ class Tables:
     def target(self, name: str) -> str:
         if not self.write_root:
             raise ValueError("these tables are read-only: no write_root was given")
-        return os.path.join(self.write_root, name)
-
-    def replaced(self, name: str, path: str) -> "Tables":
-        """The same tables with ``name`` read only from ``path`` (a rewritten table)."""
-        locs = {k: list(v) for k, v in self.locations.items()}
-        locs[name] = [path]
-        out = Tables(self.spark, locs, self.write_root)
-        out._rewritten = {*getattr(self, "_rewritten", set()), name}
-        return out
+        copy = self.rewritten(name) if name in _APPENDABLE else None
+        return os.path.join(copy, "added") if copy else os.path.join(self.write_root, name)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        paths = self.locations.get(name, []) if name in getattr(self, "_rewritten", set()) else self.paths(name)
-        frames = [read_parquet(self.spark, [p], schema) for p in paths if _has_data(p)]
+        frames = [read_parquet(self.spark, [p], schema) for p in self.paths(name) if _has_data(p)]
         if not frames:
             return read_parquet(self.spark, [], schema)
         out = frames[0]
@@ -108,9 +136,34 @@ class Tables:
     def messages(self) -> DataFrame:
         return self._read("stored_messages", schemas.MESSAGES)
 
+    def messages_by_date(self) -> DataFrame:
+        """Stored messages with ``sent_date``, the UTC date of ``sent_at``.
+
+        After ``plans.upkeep.compact_messages`` a filter on ``sent_date`` opens only the files of those dates,
+        besides what later imports added.
+        """
+        copy = self.rewritten("stored_messages")
+        dated = T.StructType([*schemas.MESSAGES.fields, T.StructField("sent_date", T.DateType())])
+        by_hand = F.to_date("sent_at")
+        if not copy:
+            return self.messages().withColumn("sent_date", by_hand)
+        base = read_parquet(self.spark, [os.path.join(copy, "base")], dated)
+        added = read_parquet(self.spark, [os.path.join(copy, "added")], schemas.MESSAGES)
+        return base.unionByName(added.withColumn("sent_date", by_hand))
+
     def links(self) -> DataFrame:
         return self._read("stored_links", schemas.LINKS)
 
+    def run_finishes(self) -> DataFrame:
+        return read_parquet(self.spark, self.locations.get("run_finishes", []), schemas.RUN_FINISHES)
+
+    def chat_digests(self) -> DataFrame:
+        """The latest published digest of each chat and date."""
+        versions = self.spark.read.parquet(self.target("chat_digests"))
+        columns = [c for c in versions.columns if c not in ("source_chat_id", "digest_date")]
+        latest = F.max_by(F.struct(*columns), F.col("version")).alias("_latest")
+        return versions.groupBy("source_chat_id", "digest_date").agg(latest).select("source_chat_id", "digest_date", "_latest.*")
+
     def responses(self) -> DataFrame:
         return read_parquet(self.spark, self.locations.get("model_responses", []), schemas.RESPONSES)
 
