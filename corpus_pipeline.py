@@ -30,9 +30,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its token ids, in place of its text."""
+    """Give every document its token ids, in place of its text, and its slot and position in the mixed order.
+
+    The rows are written in that order.  As files may be read in another one, the places of the same
+    documents are worked out again here and stay beside the ids, so that sorting by them restores it.
+    """
     content = vocabulary.read_file(vocabulary.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    return byte_pairs.encode(docs, content).drop("text")
+    return byte_pairs.encode(mixing.placed_documents(docs), content).drop("text")
 
 
 STAGES = [

@@ -122,21 +122,26 @@ def mixed_positions(docs: DataFrame, weights: dict[str, float] | None = None) ->
     return blocks.join(turns, same).select("doc_id", "source", "block", slot.cast("long").alias("slot"), "position")
 
 
-def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The rows of ``docs`` in mixed order: partitions follow one another and each is sorted.
+def placed_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """The rows of ``docs`` in mixed order with two more columns, their ``slot`` and ``position``.
 
-    Writing the result keeps the order in and across its files.  Rows that repeat a ``doc_id`` share
-    one place, that of the smallest of their sources.
+    Partitions follow one another and each is sorted.  If ``docs`` has such names, underscores are added
+    to the new ones.  Rows that repeat a ``doc_id`` share one place, that of the smallest of their sources.
     """
     one_each = docs.groupBy("doc_id").agg(F.min("source").alias("source"))
-    key, slot, position = (free_name(docs, n) for n in ("_id", "_slot", "_position"))
+    key, slot, position = (free_name(docs, n) for n in ("_id", "slot", "position"))
     places = staged(
         mixed_positions(one_each, weights).select(F.col("doc_id").alias(key), F.col("slot").alias(slot), F.col("position").alias(position)),
         "mix-places",
     )
-    return (
-        docs.join(places, F.col("doc_id").eqNullSafe(F.col(key)))
-        .repartitionByRange(slot, position)
-        .sortWithinPartitions(slot, position)
-        .select(*docs.columns)
-    )
+    placed = docs.join(places, F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
+    return placed.repartitionByRange(slot, position).sortWithinPartitions(slot, position)
+
+
+def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """The rows of ``docs`` in mixed order, which writing them keeps in and across the files.
+
+    Spark reads files back in an order of its own.  Where the order must outlast that, take
+    ``placed_documents`` and keep its columns.
+    """
+    return placed_documents(docs, weights).select(*docs.columns)
