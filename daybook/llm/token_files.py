@@ -7,30 +7,39 @@ reader skip to a range of documents; a Bloom filter on the id helps to find sing
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.llm import vocabulary
+from daybook.llm import byte_pairs, pieces, vocabulary
 
 COLUMNS = "doc_id long, before long, n_tokens long, ids array<int>"
 
 
-@lru_cache(maxsize=2)
-def encoding_of(content: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a file; special strings inside texts count as their tokens."""
-    return tiktoken.Encoding(
-        "file",
-        pat_str=vocabulary.SPLIT_PATTERN,
-        mergeable_ranks=vocabulary.ranks_of(content),
-        special_tokens=vocabulary.special_tokens_of(content),
-    )
+def encode_texts(texts: list[bytes], content: bytes, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts in one array, and how many each text has.
+
+    Special strings inside texts count as their tokens.
+    """
+    special = {s.encode(): i for s, i in vocabulary.special_tokens_of(content).items()}
+    encoder = byte_pairs.encoder_of(content)
+    if not any(s in t for s in special for t in texts):
+        return encoder.encode_batch(texts, classes)
+    # the longest special string comes first where several begin
+    cut = re.compile(b"(" + b"|".join(map(re.escape, sorted(special, key=len, reverse=True))) + b")")
+    split = [cut.split(t) for t in texts]  # every other part is a special string
+    ids, counts = encoder.encode_batch([part for parts in split for part in parts[::2]], classes)
+    ordinary = iter(np.split(ids, counts.cumsum()[:-1]))
+    done = [
+        np.concatenate([np.array([special[part]], np.int32) if i % 2 else next(ordinary) for i, part in enumerate(parts)])
+        for parts in split
+    ]
+    return np.concatenate(done), np.array([*map(len, done)])
 
 
 def write_token_files(docs: DataFrame, folder: str, content: bytes, end_id: int, files: int | None = None) -> None:
@@ -43,26 +52,26 @@ def write_token_files(docs: DataFrame, folder: str, content: bytes, end_id: int,
     """
     files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    classes = pieces.character_classes()
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, end, before = encoding_of(content), np.array([end_id], dtype=np.int32), 0
+        table, before = pieces.class_table(classes), 0
         for batch in batches:
-            for a in range(0, batch.num_rows, 1000):
-                rows = batch.slice(a, 1000)
-                ids = []
-                for text in rows.column(1):
-                    ids += [one.encode_to_numpy(text.as_py() or "", allowed_special="all").view(np.int32), end]
-                ends = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1).cumsum()
-                offsets = np.concatenate([[0], ends])
+            column = batch.column(1).cast(pa.binary())
+            for a, b in pieces.slices(column):
+                ids, counts = encode_texts([t or b"" for t in column[a:b].to_pylist()], content, table)
+                ids = np.insert(ids, counts.cumsum(), end_id)
+                offsets = np.concatenate([[0], (counts + 1).cumsum()])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        rows.column(0),
+                        batch.column(0)[a:b],
                         pa.array(before + offsets[:-1]),
                         pa.array(np.diff(offsets)),
-                        pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(ids))),
+                        pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)),
                     ],
                     names=["doc_id", "before", "n_tokens", "ids"],
                 )
-                before += int(ends[-1])
+                before += len(ids)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     (

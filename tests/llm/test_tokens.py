@@ -68,6 +68,15 @@ def test_token_files(spark, odd_docs, no_docs, json_vocabulary, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_token_files_of_a_very_long_run_of_spaces(spark, json_vocabulary, scratch):
+    texts = ["a" + " " * 1_100_000 + "b", "<|endoftext|>" + " " * 1_100_000, "short"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{scratch}/spaces", json_vocabulary, 2, files=1)
+    tokenizer = Tokenizer.from_str(json_vocabulary.decode())
+    for row in token_files.read_token_files(spark, f"{scratch}/spaces").collect():
+        assert row["ids"] == [*tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids, 2]
+
+
 def test_jobs_digest_ids_and_bytes(spark, data_root, rank_vocabulary):
     from daybook.llm import jobs
 
