@@ -51,6 +51,27 @@ def test_licences(spark, odd_docs, no_docs):
     assert licences.scan_licences(no_docs, known).count() == 0
 
 
+def test_licence_texts_as_they_are_usually_copied(spark):
+    texts = licences.TEXTS
+    # holders are invented
+    bsd = texts["BSD-3-Clause"].replace("the University", "Example Inc.").replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND")
+    copies = [
+        ("MIT", "The MIT License (MIT)\n\nCopyright Example Inc.\n" + licences.MIT),
+        ("ISC", "ISC License\n\nCopyright The Example Authors\nAll rights reserved.\n" + texts["ISC"]),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\n" + bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+        ("BSD-2-Clause", texts["BSD-2-Clause"].replace(", ", ",\n").replace("<year> <owner>", "2020, Example Inc.")),
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Example Inc.")),
+        ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]),
+        ("GPL-3.0-only", texts["GPL-3.0-only"].replace("https:", "http:")),
+        *((name, " ".join(text.split(" ")).replace("\n", "\r\n")) for name, text in texts.items()),
+        ("House", "Our own terms."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(copies)], "doc_id long, text string")
+    rows = licences.scan_licences(docs, licences.known_digests(spark, [("House", "our own terms")])).orderBy("doc_id").collect()
+    assert [r["licence"] for r in rows] == [name for name, _ in copies]
+    assert {"GPL-2.0-only", "LGPL-2.1-only", "MPL-2.0", "CC-BY-SA-4.0"} <= {*texts}
+
+
 def test_shards(odd_docs, no_docs, spark, scratch):
     docs = spark.createDataFrame([(i, "x" * (i % 97)) for i in range(5000)], "doc_id long, text string")
     rows = sharding.shard_documents(docs, 16, f"{scratch}/even").collect()
