@@ -1,36 +1,41 @@
 """Toxicity scores from two class-conditional Kneser-Ney models over the characters of words.
 
 One model is counted on toxic documents, one on ordinary ones.  Both back off to the same lower-order
-distribution, built from the continuation counts of all documents together, so an expression too
-rare to say anything about a class scores alike under both.  A toxic text is ordinary but for a few
+distribution, built from the continuation counts of all documents, labelled or not, so an expression
+too rare to say anything about a class scores alike under both.  A toxic text is ordinary but for a few
 words, so it is taken as a mixture: a word is toxic with a small probability, and ordinary otherwise.
 What separates the classes is how much likelier a text is under this mixture, per distinct word; a
 logistic curve turns this into a score.
+
+Texts are read once, into lists of the texts that have each word.  Counts, ratios and scores come from
+joins with these lists, so the models may outgrow the memory of any one machine.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.storage import free_name
+from daybook.session import staged
+
 WORD = re.compile(r"[^\W\d_]+")
 START, END = "\x02", "\x03"
 ORDER = 4
 DISCOUNT = 0.95
 #: Share of the words of a toxic text that are toxic.
 TOXIC_SHARE = 0.01
-#: Grams seen less often in all labelled documents are left to the shared counts of shorter ones.
-LEAST_COUNT = 2
-#: The model goes to every task, so its size is bounded: the most frequent grams are kept.
-MAX_GRAMS = 1_000_000
+#: Words listed together, each counted once per text, and texts listed together at most.
+CHUNK_WORDS, CHUNK_TEXTS = 2_000_000, 32_000
 #: Labelled documents of each class on which the logistic curve is fitted.
 CURVE_DOCS = 4_000
 
@@ -47,121 +52,183 @@ def grams_of(word: str) -> Iterator[str]:
         yield padded[max(0, i + 1 - ORDER) : i + 1]
 
 
-def count_grams(labelled: DataFrame) -> DataFrame:
-    """``gram``, ``toxic`` and ``ordinary`` counts over the texts of all labelled documents.
+def list_words(docs: DataFrame) -> DataFrame:
+    """For chunks of texts, one row per ``word`` with the ``places`` in the chunk of the texts that have it.
 
-    A text counts each of its words once, so that one which repeats itself teaches no more than others.
-    Tasks count words first and their characters once per distinct word, so little is shuffled.
+    One more row per chunk has no word, but the ``doc_ids`` of its texts and their ``hashes``.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[int, Counter] = {0: Counter(), 1: Counter()}
-
-        def flush() -> pa.RecordBatch:
-            grams: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-            for label, counted in words.items():
-                for word, n in counted.items():
-                    for gram in grams_of(word):
-                        grams[gram][label] += n
-                counted.clear()
-            ordinary, toxic = zip(*grams.values()) if grams else ((), ())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        numbers, codes, sizes, ids, hashes = {}, [], [], [], []
+
+        def listed(id_type: pa.DataType) -> pa.RecordBatch:
+            found = np.array(codes, dtype=np.int64)
+            places = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)[np.argsort(found, kind="stable")]
+            ends = np.bincount(found, minlength=len(numbers)).cumsum()
+            offsets = np.concatenate([[0], ends, [len(found)]]).astype(np.int32)
+            none = [None] * len(numbers)
             return pa.RecordBatch.from_arrays(
-                [pa.array([*grams], pa.string()), pa.array(toxic, pa.int64()), pa.array(ordinary, pa.int64())],
-                names=["gram", "toxic", "ordinary"],
+                [
+                    pa.array([chunk] * (len(none) + 1), pa.int64()),
+                    pa.array([*numbers, None], pa.string()),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(places)),
+                    pa.array([*none, ids], pa.list_(id_type)),
+                    pa.array([*none, hashes], pa.list_(pa.int64())),
+                ],
+                names=["chunk", "word", "places", "doc_ids", "hashes"],
             )
 
         for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1)):
-                words[label.as_py()].update(set(WORD.findall((text.as_py() or "").lower())))
-                if len(words[0]) + len(words[1]) > 500_000:
-                    yield flush()
-        yield flush()
-
-    counted = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "gram string, toxic long, ordinary long")
-    return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-
-
-@dataclass
-class Model:
-    """Both models and the curve: ``grams`` maps each gram to its log-likelihood ratio, toxic to ordinary."""
-
-    grams: dict[str, float]
-    #: For contexts seen in one class, what an unseen character after them adds.
-    contexts: dict[str, float]
-    slope: float = 1.0
-    offset: float = 0.0
-    words: dict[str, float] = field(default_factory=dict, repr=False)
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"words": {}}
-
-    def word(self, word: str) -> float:
-        """Log-likelihood ratio of one word, mixed to ordinary, remembered for the words met most recently."""
-        known = self.words.get(word)
-        if known is None:
-            if len(self.words) > 300_000:
-                self.words.clear()
-            toxic = sum(
-                ratio if (ratio := self.grams.get(g)) is not None else self.contexts.get(g[:-1], 0.0) for g in grams_of(word)
+            for doc_id, code, text in zip(*(column.to_pylist() for column in batch.columns)):
+                words = set(WORD.findall((text or "").lower()))
+                codes += [numbers.setdefault(word, len(numbers)) for word in words]
+                sizes.append(len(words))
+                ids.append(doc_id)
+                hashes.append(code)
+                if len(codes) >= CHUNK_WORDS or len(sizes) >= CHUNK_TEXTS:
+                    yield listed(batch.schema.field(0).type)
+                    chunk += 1
+                    numbers, codes, sizes, ids, hashes = {}, [], [], [], []
+        if sizes:
+            yield listed(batch.schema.field(0).type)
+
+    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    schema = f"chunk long, word string, places array<short>, doc_ids array<{kind}>, hashes array<long>"
+    return staged(rows.mapInArrow(run, schema), "toxicity-words")
+
+
+def flat_places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all rows in one array, and how many each row has."""
+    places = table["places"].combine_chunks()
+    return np.asarray(places.flatten()).astype(np.int64), np.asarray(places.value_lengths()).astype(np.int64)
+
+
+def count_words(listed: DataFrame, known: DataFrame) -> DataFrame:
+    """Every ``word`` with an ``id``, and how many ``toxic`` and ``ordinary`` texts of ``known`` have it."""
+
+    def count(words: pa.Table, marks: pa.Table) -> pa.Table:
+        places, sizes = flat_places(words)
+        at, toxic = np.asarray(marks["place"]).astype(np.int64), np.asarray(marks["toxic"])
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        sums = []
+        for label in (1, 0):
+            marked = np.bincount(at[toxic == label], minlength=CHUNK_TEXTS)
+            sums.append(pa.array(np.bincount(row, weights=marked[places], minlength=len(sizes)).astype(np.int64)))
+        return pa.table([words["word"], *sums], names=["word", "toxic", "ordinary"])
+
+    texts = listed.where(F.col("word").isNull()).select("chunk", F.posexplode("doc_ids").alias("place", "doc_id"))
+    marks = texts.join(known, "doc_id").select(F.col("chunk").alias("marked"), "place", F.col("toxic").cast("int").alias("toxic"))
+    words = listed.where(F.col("word").isNotNull()).select("chunk", "word", "places")
+    counted = words.groupBy("chunk").cogroup(marks.groupBy("marked")).applyInArrow(count, "word string, toxic long, ordinary long")
+    summed = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    return staged(summed.withColumn("id", F.monotonically_increasing_id()), "toxicity-word-counts")
+
+
+def word_grams(words: DataFrame) -> DataFrame:
+    """The grams of every word, by its ``id``, with how many ``times`` it has them and the word's counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [Counter(grams_of(word.as_py())) for word in batch.column(0)]
+            row = pa.array(np.repeat(np.arange(len(grams)), [*map(len, grams)]))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([g for counted in grams for g in counted], pa.string()),
+                    pa.array([n for counted in grams for n in counted.values()], pa.int64()),
+                    *(column.take(row) for column in batch.columns[1:]),
+                ],
+                names=["gram", "times", "id", "toxic", "ordinary"],
             )
-            known = self.words[word] = math.log(1 - TOXIC_SHARE + TOXIC_SHARE * math.exp(min(toxic, 50.0)))
-        return known
-
-    def ratio(self, text: str | None) -> float:
-        """Root of the mean log-likelihood ratio per distinct word; 0 without words or if the mean is negative.
-
-        The root keeps texts with very many toxic words from stretching the scale for all others.
-        """
-        words = sorted(set(WORD.findall((text or "").lower())))
-        return math.sqrt(max(0.0, sum(map(self.word, words)) / len(words))) if words else 0.0
-
-    def score(self, ratio: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * ratio + self.offset, -50, 50)))
-
-
-def build_model(rows: list[tuple[str, int, int]]) -> Model:
-    """The two models from gram counts (gram, toxic, ordinary)."""
-    # shared lower orders: in how many different contexts each shorter gram continues a word
-    continued: Counter = Counter(gram[1:] for gram, _, _ in rows if len(gram) > 1)
-    for length in range(ORDER - 1, 1, -1):
-        continued.update(gram[1:] for gram in [g for g in continued if len(g) == length])
-    shared_total: Counter = Counter()
-    shared_kinds: Counter = Counter()
-    for gram, n in continued.items():
-        shared_total[gram[:-1]] += n
-        shared_kinds[gram[:-1]] += 1
-    letters = max(1, shared_kinds[""])
-    memo: dict[str, float] = {}
-
-    def shared(gram: str) -> float:
-        """Probability of the last character after the others, under interpolated Kneser-Ney."""
-        if gram not in memo:
-            lower = shared(gram[1:]) if len(gram) > 1 else 1 / (letters + 1)
-            total = shared_total[gram[:-1]]
-            if total:
-                lower = (max(continued[gram] - DISCOUNT, 0) + DISCOUNT * shared_kinds[gram[:-1]] * lower) / total
-            memo[gram] = lower
-        return memo[gram]
-
-    totals = {c: [0, 0, 0, 0] for c in {gram[:-1] for gram, _, _ in rows}}
-    for gram, *counts in rows:
-        total = totals[gram[:-1]]
-        for k, n in enumerate(counts):
-            total[k] += n
-            total[2 + k] += n > 0
-
-    def likelihood(count: int, total: int, kinds: int, backoff: float) -> float:
-        return (max(count - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / total if total else backoff
-
-    grams, contexts = {}, {}
-    for gram, toxic, ordinary in rows:
-        total = totals[gram[:-1]]
-        backoff = shared(gram[1:])
-        grams[gram] = math.log(likelihood(toxic, total[0], total[2], backoff) / likelihood(ordinary, total[1], total[3], backoff))
-    for context, total in totals.items():
-        left = [DISCOUNT * kinds / n if n else 1.0 for n, kinds in ((total[0], total[2]), (total[1], total[3]))]
-        contexts[context] = math.log(left[0] / left[1])
-    return Model(grams, contexts)
+
+    rows = words.select("word", "id", "toxic", "ordinary")
+    return rows.mapInArrow(run, "gram string, times long, id long, toxic long, ordinary long")
+
+
+def head() -> Column:
+    """A gram without its last character."""
+    return F.expr("left(gram, length(gram) - 1)").alias("head")
+
+
+def tail() -> Column:
+    """A gram without its first character."""
+    return F.expr("substring(gram, 2)").alias("tail")
+
+
+def shared_orders(grams: DataFrame) -> DataFrame:
+    """``tail`` and ``shared``, the probability of its last character after the others, in all documents together.
+
+    This is interpolated Kneser-Ney: a shorter gram counts as often as different characters come before it.
+    """
+    orders = []
+    for length in range(ORDER - 1, 0, -1):
+        longer = grams.where(F.length("gram") == length + 1).select(tail().alias("gram"))
+        if orders:
+            longer = longer.unionAll(orders[-1].select(tail().alias("gram")))
+        orders.append(staged(longer.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "toxicity-order"))
+    letters = orders.pop()
+    total, kinds = letters.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    share = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds / (kinds + 1)) / max(total, 1)
+    done = [letters.select(F.col("gram").alias("tail"), share.alias("shared"))]
+    while orders:
+        order = orders.pop()
+        heads = order.groupBy(head()).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+        share = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("shared")) / F.col("total")
+        joined = order.select("gram", "n", head(), tail()).join(heads, "head").join(done[-1], "tail")
+        done.append(staged(joined.select(F.col("gram").alias("tail"), share.alias("shared")), "toxicity-shared"))
+    return reduce(DataFrame.unionAll, done)
+
+
+def gram_ratios(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``ratio``, its log-likelihood ratio of toxic to ordinary, from the counts of all grams."""
+    classes = ("toxic", "ordinary")
+    heads = grams.groupBy(head()).agg(
+        *(F.sum(c).alias(f"{c}_total") for c in classes), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes)
+    )
+    joined = grams.withColumns({"head": head(), "tail": tail()}).join(heads, "head").join(shared_orders(grams), "tail")
+
+    def likelihood(c: str) -> Column:
+        seen = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * F.col("shared")
+        return F.when(F.col(f"{c}_total") > 0, seen / F.col(f"{c}_total")).otherwise(F.col("shared"))
+
+    return joined.select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"))
+
+
+def word_ratios(words: DataFrame) -> DataFrame:
+    """``word`` and ``value``, its log-likelihood ratio of the mixture to ordinary."""
+    pairs = word_grams(words)
+    grams = staged(
+        pairs.groupBy("gram").agg(*(F.sum(F.col("times") * F.col(c)).alias(c) for c in ("toxic", "ordinary"))), "toxicity-gram-counts"
+    )
+    summed = pairs.join(gram_ratios(grams), "gram").groupBy("id").agg(F.sum(F.col("times") * F.col("ratio")).alias("toxic"))
+    value = F.log(1 - TOXIC_SHARE + TOXIC_SHARE * F.exp(F.least("toxic", F.lit(50.0))))
+    return staged(words.select("id", "word").join(summed, "id").select("word", value.alias("value")), "toxicity-word-ratios")
+
+
+def text_ratios(listed: DataFrame, values: DataFrame) -> DataFrame:
+    """``doc_id``, ``hash`` and ``ratio`` of every text.
+
+    The ratio is the root of the mean value of its distinct words; 0 without words or if the mean is
+    negative.  The root keeps texts with very many toxic words from stretching the scale for all others.
+    """
+    kind = listed.schema["doc_ids"].dataType.elementType.simpleString()
+
+    def rate(table: pa.Table) -> pa.Table:
+        words = table.filter(pc.is_valid(table["value"]))
+        texts = table.filter(pc.is_null(table["value"])).combine_chunks()
+        ids, hashes = (texts[c].combine_chunks().flatten() for c in ("doc_ids", "hashes"))
+        places, sizes = flat_places(words)
+        sums = np.bincount(places, weights=np.repeat(np.asarray(words["value"]), sizes), minlength=len(ids))
+        mean = sums / np.maximum(np.bincount(places, minlength=len(ids)), 1)
+        # the last digits of a sum depend on the order of its rows
+        return pa.table([ids, hashes, pa.array(np.sqrt(np.maximum(mean, 0)).round(9))], names=["doc_id", "hash", "ratio"])
+
+    words = listed.where(F.col("word").isNotNull()).join(values, "word")
+    texts = listed.where(F.col("word").isNull()).withColumn("value", F.lit(None).cast("double"))
+    columns = "chunk", "places", "doc_ids", "hashes", "value"
+    rated = words.select(*columns).unionAll(texts.select(*columns)).groupBy("chunk").applyInArrow(rate, f"doc_id {kind}, hash long, ratio double")
+    return staged(rated, "toxicity-ratios")
 
 
 def fit_curve(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -182,36 +249,21 @@ def fit_curve(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def with_ratio(docs: DataFrame, model: Model, name: str) -> DataFrame:
-    """The rows with ``name``, the ratio of the whole text between both models."""
-    position = docs.columns.index("text")
+def score_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``hash`` of the text and ``score`` of every document.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ratios = pa.array([model.ratio(t.as_py()) for t in batch.column(position)], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, ratios], names=[*batch.schema.names, name])
-
-    return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
-
-
-def learn(docs: DataFrame, labels: DataFrame) -> Model:
-    """Count both models on every labelled document that is not held out, then fit the curve.
-
-    ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are passed over.
+    The classes are counted on every labelled document that is not held out, on some of which the curve
+    is fitted.  ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are passed over.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    texts = docs.select("doc_id", "text")
-    counts = count_grams(texts.join(known, "doc_id"))
-    frequent = counts.where(F.col("toxic") + F.col("ordinary") >= LEAST_COUNT)
-    rows = frequent.orderBy((F.col("toxic") + F.col("ordinary")).desc(), "gram").limit(MAX_GRAMS).collect()
-    model = build_model([tuple(r) for r in rows])
+    listed = list_words(docs)
+    rated = text_ratios(listed, word_ratios(count_words(listed, known)))
+    labelled = rated.join(known, "doc_id").select("ratio", "toxic", "doc_id")
     order = F.xxhash64("doc_id"), F.col("doc_id")
-    few = [known.where(F.col("toxic") == label).orderBy(*order).limit(CURVE_DOCS).collect() for label in (0, 1)]
-    chosen = docs.sparkSession.createDataFrame([tuple(r) for rows in few for r in rows], known.schema)
-    # a few thousand ids, so the texts need no shuffle
-    curve = with_ratio(texts.join(F.broadcast(chosen), "doc_id"), model, "ratio").select("ratio", "toxic").collect()
-    model.slope, model.offset = fit_curve(np.array([r[0] for r in curve]), np.array([r[1] for r in curve]))
-    return model
+    curve = [r for label in (0, 1) for r in labelled.where(F.col("toxic") == label).orderBy(*order).limit(CURVE_DOCS).collect()]
+    slope, offset = fit_curve(np.array([r[0] for r in curve]), np.array([r[1] for r in curve]))
+    exponent = F.greatest(F.least(slope * F.col("ratio") + offset, F.lit(50.0)), F.lit(-50.0))
+    return rated.select("doc_id", "hash", (1 / (1 + F.exp(-exponent))).alias("score"))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -219,23 +271,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts get the score of a text that is no likelier under the toxic model.
     """
-    model = learn(docs, labels)
-    rated = with_ratio(docs.select("doc_id", "text"), model, "ratio")
-    exponent = F.greatest(F.least(F.lit(model.slope) * F.col("ratio") + F.lit(model.offset), F.lit(50.0)), F.lit(-50.0))
-    score = 1 / (1 + F.exp(-exponent))
-    return rated.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int")
-    )
+    held = F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out")
+    return score_texts(docs, labels).select("doc_id", held, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not predicted toxic, with all their columns."""
-    model = learn(docs, labels)
-    position = docs.columns.index("text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ratios = np.array([model.ratio(t.as_py()) for t in batch.column(position)], dtype=float)
-            yield batch.filter(pa.array(model.score(ratios) < 0.5))
-
-    return docs.mapInArrow(run, docs.schema)
+    key, code = free_name(docs, "_id"), free_name(docs, "_hash")
+    toxic = score_texts(docs, labels).where(F.col("score") >= 0.5).select(F.col("doc_id").alias(key), F.col("hash").alias(code))
+    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64("text") == F.col(code)), "left_anti")
