@@ -134,6 +134,34 @@ def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):
     assert toxicity.toxicity_scores(no_docs, few).count() == toxicity.drop_toxic(no_docs, few).count() == 0
 
 
+def test_toxicity_learns_shorter_grams_from_all_documents(spark):
+    # invented words; only the first three texts are labelled, and most grams occur once
+    texts = ["abcab bcd", "abd", "cab dab", "bcab xabc", "yabc zbca", "qab"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    known = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
+    got = {r["word"]: r["value"] for r in toxicity.word_ratios(toxicity.count_words(toxicity.list_words(docs), known)).collect()}
+
+    grams = {label: Counter(g for i in ids for w in texts[i].split() for g in toxicity.grams_of(w)) for label, ids in ((1, [0]), (0, [1, 2]))}
+    seen = {g for text in texts for w in text.split() for g in toxicity.grams_of(w)}
+    before = defaultdict(set)  # the characters that come before each shorter gram
+    for gram in seen:
+        for k in range(1, len(gram)):
+            before[gram[k:]].add(gram[k - 1])
+
+    def estimate(counts, gram, lower):
+        same = [n for g, n in counts.items() if g[:-1] == gram[:-1] and len(g) == len(gram) and n]
+        return (max(counts.get(gram, 0) - 0.95, 0) + 0.95 * len(same) * lower) / sum(same) if same else lower
+
+    def shared(gram):
+        lower = shared(gram[1:]) if len(gram) > 1 else 1 / (1 + sum(len(g) == 1 for g in before))
+        return estimate({g: len(c) for g, c in before.items()}, gram, lower)
+
+    assert set(got) == {w for text in texts for w in text.split()}
+    for word, value in got.items():
+        ratio = sum(np.log(estimate(grams[1], g, shared(g[1:])) / estimate(grams[0], g, shared(g[1:]))) for g in toxicity.grams_of(word))
+        assert value == pytest.approx(np.log(0.99 + 0.01 * np.exp(ratio)))
+
+
 @pytest.mark.parametrize("unit", [True, False])
 def test_nearest_vectors_recall(spark, unit):
     rng = np.random.default_rng(1)
