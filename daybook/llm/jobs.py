@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from daybook.llm import (
     byte_pairs,
+    centroids,
     licences,
     mixing,
     near_duplicates,
     nearest_vectors,
     quality,
+    secret_scan,
     sharding,
     token_counts,
     token_files,
@@ -94,3 +96,13 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     target = new_area(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), target, content, END_ID)
     return token_files.with_checksums(token_files.read_token_files(spark, target))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, its distance from the centroid and how compact the clusters are."""
+    return centroids.cluster_report(read_table(spark, folder, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, by fixed patterns and as a trained network recognises them."""
+    return secret_scan.secret_report(read_table(spark, folder, "documents"))
