@@ -151,7 +151,9 @@ judged AS (
 acc AS (
   SELECT *, row_number() OVER (PARTITION BY source_chat_id, source_message_id
       ORDER BY run_seq, source_seq, message COLLATE "binary" NULLS FIRST, date COLLATE "binary" NULLS FIRST,
-               sender_id NULLS FIRST, media_class COLLATE "binary" NULLS FIRST, reply_to_msg_id NULLS FIRST) AS key_rank,
+               sender_id NULLS FIRST, media_class COLLATE "binary" NULLS FIRST, reply_to_msg_id NULLS FIRST,
+               sender.first_name COLLATE "binary" NULLS FIRST, sender.last_name COLLATE "binary" NULLS FIRST,
+               sender.title COLLATE "binary" NULLS FIRST, sender.username COLLATE "binary" NULLS FIRST) AS key_rank,
     EXISTS (SELECT 1 FROM stored_messages s WHERE s.source_chat_id = judged.source_chat_id
             AND s.source_message_id = judged.source_message_id) AS is_stored
   FROM judged WHERE state IS NULL),

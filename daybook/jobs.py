@@ -48,7 +48,7 @@ def _tables(spark: SparkSession, data_dir: str, label: str | None = None) -> tbl
 
 def _classified(t: tbl.Tables) -> DataFrame:
     runs = t.import_runs()
-    return ingest.classify_import(ingest.listed_rows(t.raw_messages(), runs), t.messages())
+    return ingest.classify_import(ingest.listed_rows(t.raw_messages(), runs), t.known_keys())
 
 
 # ---- scans -------------------------------------------------------------------------------
@@ -209,6 +209,13 @@ def delete_sender_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.delete_sender_messages(_tables(spark, data_dir, "delete-senders"), DELETED_SENDERS, ZONE)
 
 
+def import_after_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages after three senders' messages were deleted and the landed rows imported."""
+    t = _tables(spark, data_dir, "import-after-deletion")
+    upkeep.delete_sender_messages(t, DELETED_SENDERS, ZONE)
+    return importing.import_history(t).tables.messages()
+
+
 # ---- days and caps ---------------------------------------------------------------------------
 
 def bucket_local_days(spark: SparkSession, data_dir: str) -> DataFrame:

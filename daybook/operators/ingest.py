@@ -19,8 +19,12 @@ NEW, EXISTING, SKIPPED, ERROR = "new", "existing", "skipped", "error"
 # Order of outcomes among rows that share a source position, used for progress checkpoints.
 OUTCOME_ORDER = (NEW, EXISTING, SKIPPED, ERROR)
 
-# Which of several rows landed at one source position is taken: the smallest in these columns.
-CONTENT_ORDER = ("message", "date", "sender_id", "media_class", "reply_to_msg_id")
+# Which of several rows landed at one source position is taken: the smallest in these columns, which are
+# all that a stored message is made from.
+CONTENT_ORDER = (
+    "message", "date", "sender_id", "media_class", "reply_to_msg_id",
+    "sender.first_name", "sender.last_name", "sender.title", "sender.username",
+)
 
 
 def normalize_messages(raw: DataFrame) -> DataFrame:
@@ -71,12 +75,15 @@ def listed_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return raw.join(runs.select("run_seq"), "run_seq", "left_semi")
 
 
-def classify_import(raw: DataFrame, stored: DataFrame) -> DataFrame:
+def classify_import(raw: DataFrame, known: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every landed row with its outcome, reject reason and the fields a stored message takes.
 
+    ``known`` holds the message keys that are not to be stored again; repeated keys do no harm.  If it is
+    bucketed by key, ``buckets`` deals the landed keys out likewise, and only they are shuffled.
+
     An aggregate finds the smallest (run_seq, source_seq) per key among the accepted rows; it combines
     map-side, so a key repeated across many runs never piles up before the shuffle.  One left join
-    then tells every row its key's first position and whether the key is stored already.  Rows that
+    then tells every row the first position of its key, unless the key is known.  Rows that
     share the first position are put in order by their content, and the first of them is ``new``;
     nothing depends on how rows happen to be partitioned or read.
     """
@@ -90,13 +97,13 @@ def classify_import(raw: DataFrame, stored: DataFrame) -> DataFrame:
     )
     position = F.struct("run_seq", "source_seq")
     accepted = judged.where(F.col("_content") & F.col("reject_reason").isNull())
-    firsts = accepted.groupBy(*MESSAGE_KEY).agg(F.min(position).alias("_first"))
-    stored_keys = stored.select(*MESSAGE_KEY).withColumn("_stored", F.lit(True))
-    per_key = firsts.join(stored_keys, MESSAGE_KEY, "left")
-    is_first = (
-        F.col("_content") & F.col("reject_reason").isNull() & F.col("_stored").isNull() & (position == F.col("_first"))
-    )
-    joined = judged.join(per_key, MESSAGE_KEY, "left").withColumn("_is_first", F.coalesce(is_first, F.lit(False)))
+    keyed = accepted.select(*MESSAGE_KEY, position.alias("_at"))
+    if buckets:
+        keyed = keyed.repartition(buckets, *MESSAGE_KEY)
+    firsts = keyed.groupBy(*MESSAGE_KEY).agg(F.min("_at").alias("_first"))
+    unknown = firsts.join(known.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    is_first = F.col("_content") & F.col("reject_reason").isNull() & (position == F.col("_first"))
+    joined = judged.join(unknown, MESSAGE_KEY, "left").withColumn("_is_first", F.coalesce(is_first, F.lit(False)))
     tied = Window.partitionBy("run_seq", "source_seq", *MESSAGE_KEY, "_is_first").orderBy(*CONTENT_ORDER)
     out = joined.withColumn("_tie", F.row_number().over(tied))
     outcome = (

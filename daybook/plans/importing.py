@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators import ingest, runs
-from daybook.sources.tables import Tables, finished, subfolders
+from daybook.sources import key_index
+from daybook.sources.files import finished, subfolders
+from daybook.sources.tables import Tables
 
 QUARANTINE_COLUMNS = ["run_seq", "source_seq", "chat_id", "id", "date", "message", "reject_reason"]
 
@@ -72,18 +74,27 @@ def begin_import(tables: Tables) -> str:
     return label
 
 
+def append_messages(tables: Tables, outcomes: DataFrame, label: str) -> str:
+    """Append the new messages of an import under its label, and their keys to the index; what is done is kept."""
+    added = os.path.join(tables.target("stored_messages"), f"import={label}")
+    if not finished(added):
+        # sorted by send time within each file, so Parquet statistics let day-range scans skip row groups
+        ingest.new_messages(outcomes).sortWithinPartitions("sent_at").write.mode("overwrite").parquet(added)
+    index = key_index.latest(tables.key_folder)
+    if index:
+        # after a stop the same keys may be added again, which does no harm
+        index.add(outcomes.where(F.col("outcome") == ingest.NEW))
+    return added
+
+
 def store_new_messages(tables: Tables, label: str) -> tuple[DataFrame, str]:
     """Stage the outcomes of all landed rows and append the new messages; steps already done are kept."""
     staging = os.path.join(tables.target("import_staging"), label)
     if not finished(staging):
         raw = ingest.listed_rows(tables.raw_messages(), tables.import_runs())
-        ingest.classify_import(raw, tables.messages()).write.mode("overwrite").parquet(staging)
+        ingest.classify_import(raw, tables.known_keys(), tables.key_buckets()).write.mode("overwrite").parquet(staging)
     outcomes = tables.spark.read.parquet(staging)
-    added = os.path.join(tables.target("stored_messages"), f"import={label}")
-    if not finished(added):
-        # sorted by send time within each file, so Parquet statistics let day-range scans skip row groups
-        ingest.new_messages(outcomes).sortWithinPartitions("sent_at").write.mode("overwrite").parquet(added)
-    return outcomes, added
+    return outcomes, append_messages(tables, outcomes, label)
 
 
 def import_history(tables: Tables, interval: int = runs.DEFAULT_CHECKPOINT_INTERVAL) -> ImportResult:

@@ -1,4 +1,4 @@
-"""Upkeep of the stored tables: compaction by date, and deletion of what given senders wrote."""
+"""Upkeep of the stored tables: compaction by date, an index of message keys, and lasting deletion."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from daybook.functions.days import DEFAULT_ZONE, local_date
 from daybook.plans.digests import digest_inputs
 from daybook.plans.importing import broken_off
 from daybook.session import staged
+from daybook.sources import key_index
 from daybook.sources.schemas import LINK_COLUMNS, MESSAGE_COLUMNS, MESSAGE_KEY
 from daybook.sources.tables import Tables
 
@@ -27,11 +28,26 @@ def compact_messages(tables: Tables) -> DataFrame:
     return tables.messages_by_date()
 
 
+def index_message_keys(tables: Tables, buckets: int | None = None) -> None:
+    """Build the index in which imports look up message keys, so that they no longer shuffle all stored ones.
+
+    Every later import keeps it up to date.  ``buckets`` defaults to the number of shuffle partitions; a bucket
+    should fit into a task's memory.
+    """
+    if broken_off(tables):
+        raise RuntimeError("an import was broken off; finish it before indexing the stored messages")
+    count = buckets or int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    key_index.build(tables.key_folder, tables.known_keys().distinct(), count)
+
+
 def delete_sender_messages(tables: Tables, sender_ids: list[int], zone: str = DEFAULT_ZONE) -> DataFrame:
     """Delete the messages of these senders and their links, for every later reader.
 
+    The keys of deleted messages are recorded first, and no import stores them again, whatever lands for them.
+    Links go next: a stop in between leaves messages that the next call deletes.
+
     Returns one row per local date that lost a message, with what was deleted and what a digest of
-    the date counts now.  Links go first: a stop in between leaves messages that the next call deletes.
+    the date counts now.
     """
     messages, links = tables.messages(), tables.links()
     gone = staged(
@@ -43,6 +59,7 @@ def delete_sender_messages(tables: Tables, sender_ids: list[int], zone: str = DE
         gone.groupBy("digest_date").agg(F.count(F.lit(1)).alias("removed_messages")).join(lost_links, "digest_date", "left"), "deleted-per-date"
     )
     if not gone.isEmpty():
+        gone.select(*MESSAGE_KEY).write.mode("append").parquet(tables.target("deleted_messages"))
         tables.rewrite("stored_links", links.join(gone, MESSAGE_KEY, "left_anti").select(*LINK_COLUMNS))
         _rewrite_messages(tables, messages.where(~F.coalesce(F.col("sender_id").isin(sender_ids), F.lit(False))))
     counts, _ = digest_inputs(tables.messages(), None, None, zone, only_dates=lost)

@@ -96,6 +96,7 @@ RESPONSES = T.StructType(
 )
 
 MESSAGE_KEY = ["source_chat_id", "source_message_id"]
+MESSAGE_KEYS = T.StructType([f for f in MESSAGES.fields if f.name in MESSAGE_KEY])
 LINK_KEY = ["source_chat_id", "source_message_id", "url"]
 
 FATAL_ERROR_CODES = (

@@ -14,50 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.sources import schemas
-
-
-def _store(path: str):
-    """The file system that holds a location, local or remote, and the location as it names it."""
-    context = SparkSession.active().sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
-
-
-def exists(path: str) -> bool:
-    store, location = _store(path)
-    return store.exists(location)
-
-
-def is_file(path: str) -> bool:
-    store, location = _store(path)
-    return store.exists(location) and store.getFileStatus(location).isFile()
-
-
-def _has_data(path: str) -> bool:
-    """Whether a location holds anything that is not a marker or work in progress."""
-    store, location = _store(path)
-    if not store.exists(location):
-        return False
-    return is_file(path) or any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(location))
-
-
-def subfolders(path: str) -> list[str]:
-    """Names of the folders at a location, sorted; none if it doesn't exist."""
-    store, location = _store(path)
-    if not store.exists(location):
-        return []
-    return sorted(f.getPath().getName() for f in store.listStatus(location) if f.isDirectory())
-
-
-def finished(path: str) -> bool:
-    """Whether a write to this location has ended."""
-    return exists(os.path.join(path, "_SUCCESS"))
+from daybook.sources import key_index, schemas
+from daybook.sources.files import finished, has_data, subfolders
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     """Read Parquet locations with a declared schema; absent or empty locations read as no rows."""
-    live = [p for p in paths if _has_data(p)]
+    live = [p for p in paths if has_data(p)]
     if not live:
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(*live)
@@ -119,7 +82,7 @@ class Tables:
         return os.path.join(copy, "added") if copy else os.path.join(self.write_root, name)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        frames = [read_parquet(self.spark, [p], schema) for p in self.paths(name) if _has_data(p)]
+        frames = [read_parquet(self.spark, [p], schema) for p in self.paths(name) if has_data(p)]
         if not frames:
             return read_parquet(self.spark, [], schema)
         out = frames[0]
@@ -136,6 +99,29 @@ class Tables:
     def messages(self) -> DataFrame:
         return self._read("stored_messages", schemas.MESSAGES)
 
+    @property
+    def key_folder(self) -> str | None:
+        return os.path.join(self.write_root, "message_keys") if self.write_root else None
+
+    def deleted_keys(self) -> DataFrame:
+        """Keys of messages that were deleted for good."""
+        return read_parquet(self.spark, [self.target("deleted_messages")] if self.write_root else [], schemas.MESSAGE_KEYS)
+
+    def known_keys(self) -> DataFrame:
+        """Keys that no import may store: those of stored and of deleted messages, some of them repeated.
+
+        They come from the key index where there is one, and from the messages themselves otherwise.
+        """
+        index = key_index.latest(self.key_folder)
+        if index:
+            return index.read(self.spark)
+        return self.messages().select(*schemas.MESSAGE_KEY).unionByName(self.deleted_keys())
+
+    def key_buckets(self) -> int | None:
+        """Into how many buckets the key index deals its keys."""
+        index = key_index.latest(self.key_folder)
+        return index.buckets if index else None
+
     def messages_by_date(self) -> DataFrame:
         """Stored messages with ``sent_date``, the UTC date of ``sent_at``.
 
@@ -172,7 +158,7 @@ class Tables:
         base = read_parquet(self.spark, self.locations.get("stored_digests", []), schemas.DIGESTS)
         base = base.withColumn("version", F.lit(0).cast("long"))
         versions_path = self.target("digest_versions") if self.write_root else None
-        if versions_path and _has_data(versions_path):
+        if versions_path and has_data(versions_path):
             versions = read_parquet(self.spark, [versions_path], DIGEST_VERSION)
             base = base.unionByName(versions)
         return base

@@ -20,7 +20,8 @@ from daybook.functions.days import DEFAULT_ZONE, local_date
 from daybook.operators import ingest, links as link_ops, runs as run_ops
 from daybook.plans.importing import quarantine_rows
 from daybook.sources import schemas
-from daybook.sources.tables import Tables, exists, is_file
+from daybook.sources.files import exists, is_file
+from daybook.sources.tables import Tables
 
 
 def _earlier(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame | None:
@@ -91,14 +92,15 @@ def incremental_import(tables: Tables, source: str, root: str, max_files: int |
     spark = tables.spark
     layout = ImportStreamLayout(root)
     runs_df = tables.import_runs()
-    base = tables.messages()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier(spark, layout.messages, batch_id, schemas.MESSAGES)
-        stored = base if earlier is None else base.unionByName(earlier)
+        earlier = _earlier(spark, layout.messages, batch_id, schemas.MESSAGE_KEYS)
+        # read anew for each batch, so that a deletion holds from the next one on
+        known = tables.known_keys()
+        known = known if earlier is None else known.unionByName(earlier)
         # outcomes are staged once per batch id; a replay replaces them and reads them back
         staged = _batch_path(layout.outcomes, batch_id)
-        ingest.classify_import(ingest.listed_rows(batch, runs_df), stored).write.mode("overwrite").parquet(staged)
+        ingest.classify_import(ingest.listed_rows(batch, runs_df), known).write.mode("overwrite").parquet(staged)
         classified = spark.read.parquet(staged)
         ingest.new_messages(classified).write.mode("overwrite").parquet(_batch_path(layout.messages, batch_id))
         quarantine_rows(classified).write.mode("overwrite").parquet(_batch_path(layout.quarantine, batch_id))

@@ -34,7 +34,8 @@ def test_import_without_broadcasts_stores_every_new_message(spark, data_root, sc
 @pytest.fixture()
 def remote(spark, scratch):
     """A folder named by an address that plain file functions cannot open."""
-    name = os.path.basename(scratch)
+    # an address may hold no underscores
+    name = os.path.basename(scratch).replace("_", "-")
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set(f"fs.viewfs.mounttable.{name}.link./lake", f"file://{scratch}")
     return f"viewfs://{name}/lake"
