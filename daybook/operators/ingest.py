@@ -16,6 +16,9 @@ from daybook.sources.schemas import MESSAGE_KEY
 
 NEW, EXISTING, SKIPPED, ERROR = "new", "existing", "skipped", "error"
 
+# Why a line that holds no record is rejected.
+UNREADABLE = "unreadable_line"
+
 # Order of outcomes among rows that share a source position, used for progress checkpoints.
 OUTCOME_ORDER = (NEW, EXISTING, SKIPPED, ERROR)
 
@@ -125,6 +128,13 @@ def classify_import(raw: DataFrame, known: DataFrame, buckets: int | None = None
     )
 
 
+def unreadable_outcomes(rows: DataFrame, line: str) -> DataFrame:
+    """Landed lines that hold no record, as errors; the line itself takes the place of the message."""
+    return rows.select(*[F.col(line).alias(c) if c == "message" else c for c in rows.columns if c != line]).select(
+        "*", F.lit(ERROR).alias("outcome"), F.lit(UNREADABLE).alias("reject_reason")
+    )
+
+
 def new_messages(classified: DataFrame) -> DataFrame:
     """Stored-message rows for the ``new`` outcomes (``imported_at`` set by the writer)."""
     return classified.where(F.col("outcome") == NEW).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.ingest import ERROR, EXISTING, NEW, OUTCOME_ORDER, SKIPPED
+from daybook.operators.ingest import ERROR, EXISTING, NEW, OUTCOME_ORDER, SKIPPED, UNREADABLE
 from daybook.operators.ranking import running_totals
 
 COUNTERS = ["processed", "new_count", "existing_count", "skipped_count", "error_count"]
@@ -48,6 +48,15 @@ def import_summary(classified: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def json_lines_summary(summary: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Run summaries with the number of landed lines that held no record, which count among the errors."""
+    broken = outcomes.where(F.col("reject_reason") == UNREADABLE).groupBy("run_seq").agg(F.count(F.lit(1)).alias("unreadable_count"))
+    return summary.join(broken, "run_seq", "left").select(
+        "run_seq", "run_id", "processed", F.coalesce("unreadable_count", F.lit(0).cast("long")).alias("unreadable_count"),
+        *COUNTERS[1:], "status", "error_code",
+    )
+
+
 def import_checkpoints(classified: DataFrame, runs: DataFrame, interval: int = DEFAULT_CHECKPOINT_INTERVAL) -> DataFrame:
     """Cumulative counters of each run after every ``interval`` processed rows.
 

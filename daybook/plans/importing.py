@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators import ingest, runs
+from daybook.session import staged
 from daybook.sources import key_index
 from daybook.sources.files import finished, subfolders
+from daybook.sources.json_lines import UNREADABLE_LINE, read_json_lines
 from daybook.sources.tables import Tables
 
 QUARANTINE_COLUMNS = ["run_seq", "source_seq", "chat_id", "id", "date", "message", "reject_reason"]
@@ -87,26 +89,35 @@ def append_messages(tables: Tables, outcomes: DataFrame, label: str) -> str:
     return added
 
 
-def store_new_messages(tables: Tables, label: str) -> tuple[DataFrame, str]:
+def store_new_messages(tables: Tables, label: str, lines: str | None = None) -> tuple[DataFrame, str]:
     """Stage the outcomes of all landed rows and append the new messages; steps already done are kept."""
     staging = os.path.join(tables.target("import_staging"), label)
     if not finished(staging):
-        raw = ingest.listed_rows(tables.raw_messages(), tables.import_runs())
-        ingest.classify_import(raw, tables.known_keys(), tables.key_buckets()).write.mode("overwrite").parquet(staging)
+        landed = staged(read_json_lines(tables.spark, lines), "landed-lines") if lines else tables.raw_messages()
+        raw = ingest.listed_rows(landed, tables.import_runs())
+        records = raw.where(F.col(UNREADABLE_LINE).isNull()).drop(UNREADABLE_LINE) if lines else raw
+        outcomes = ingest.classify_import(records, tables.known_keys(), tables.key_buckets())
+        if lines:
+            broken = ingest.unreadable_outcomes(raw.where(F.col(UNREADABLE_LINE).isNotNull()), UNREADABLE_LINE)
+            outcomes = outcomes.unionByName(broken, allowMissingColumns=True)
+        outcomes.write.mode("overwrite").parquet(staging)
     outcomes = tables.spark.read.parquet(staging)
     return outcomes, append_messages(tables, outcomes, label)
 
 
-def import_history(tables: Tables, interval: int = runs.DEFAULT_CHECKPOINT_INTERVAL) -> ImportResult:
+def import_history(tables: Tables, interval: int = runs.DEFAULT_CHECKPOINT_INTERVAL, lines: str | None = None) -> ImportResult:
     """Import every landed row of the listed runs; returns what was written, read back from storage.
 
+    Rows come from the table of raw messages, or from a folder of JSON Lines files, ``lines``.  A line that holds no
+    record is an error of its run.  It is quarantined as it arrived, as the ``message`` of a row without other fields.
+
     If an earlier import was broken off, this finishes that one, over the rows it had taken; rows that
     landed since are left to the next call.  Rejected rows and states are stored once per run, by the
     import that recorded the run first.
     """
     spark = tables.spark
     label = broken_off(tables) or begin_import(tables)
-    outcomes, added = store_new_messages(tables, label)
+    outcomes, added = store_new_messages(tables, label, lines)
     runs_df = tables.import_runs()
     begun = spark.read.parquet(_states_folder(tables, label, "begun"))
     own_runs = runs_df.join(begun.select("run_id"), "run_id", "left_semi")
