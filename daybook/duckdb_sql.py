@@ -741,3 +741,47 @@ WITH {_ALL_LINKS}
 SELECT source_chat_id, regexp_extract(url, '^[^:]*://([^:/?]*)', 1) AS host, count(*) AS links,
   count(DISTINCT (source_chat_id, source_message_id)) AS messages, min(local_date) AS first_date, max(local_date) AS last_date
 FROM dl GROUP BY ALL"""
+
+# Words are found and lowered by DuckDB; the searches are those of the job.
+ORACLES["search_links"] = f"""
+WITH {_ALL_LINKS},
+queries AS (SELECT unnest(['API', 'далее', 'docs example']) AS query),
+words AS (
+  SELECT source_chat_id, source_message_id, sent_at,
+    list_transform(regexp_extract_all(text, '[\\pL\\pM\\pN]+'), lambda w: lower(w)) AS held FROM stored_messages)
+SELECT query, url, count(*) AS messages, count(DISTINCT source_chat_id) AS chats, {_utc('max(words.sent_at)')} AS last_sent_at
+FROM queries JOIN words ON list_has_all(held, list_transform(regexp_extract_all(query, '[\\pL\\pM\\pN]+'), lambda w: lower(w)))
+JOIN dl USING (source_chat_id, source_message_id) GROUP BY query, url"""
+
+ORACLES["link_domains_by_chat"] = f"""
+WITH {_ALL_LINKS},
+hosted AS (SELECT *, regexp_extract(url, '^[^:]*://([^:/?]*)', 1) AS host FROM dl),
+labels AS (SELECT DISTINCT host, string_split(host, '.') AS l FROM hosted),
+rules AS (SELECT starts_with(rule, '!') AS exception, string_split(ltrim(rule, '!'), '.') AS r FROM public_suffixes),
+suffixes AS (
+  SELECT host, l, coalesce(max(len(r)) FILTER (WHERE exception) - 1, max(len(r)) FILTER (WHERE NOT exception), 1) AS n
+  FROM labels LEFT JOIN rules ON len(r) <= len(l) AND l[len(l) - len(r) + 2:] = r[2:] AND (r[1] = '*' OR r[1] = l[len(l) - len(r) + 1])
+  GROUP BY host, l),
+domains AS (
+  SELECT host, CASE WHEN list_contains(l, '') OR regexp_full_match(host, '[0-9]+(\\.[0-9]+){{3}}') OR n >= len(l) THEN host
+    ELSE array_to_string(l[len(l) - n:], '.') END AS domain FROM suffixes)
+SELECT source_chat_id, domain, count(*) AS links, count(DISTINCT source_message_id) AS messages
+FROM hosted JOIN domains USING (host) GROUP BY ALL"""
+
+ORACLES["check_digest_sources"] = f"""
+WITH {_REPLIES},
+{_ALL_LINKS},
+texts AS (SELECT response_id, digest_date, source_chat_id AS chat, text FROM replies WHERE text IS NOT NULL),
+digest_links AS (
+  WITH own AS (SELECT response_id AS source_message_id, 0 AS source_chat_id, text FROM texts), {_links('own')}
+  SELECT source_message_id AS response_id, url FROM links),
+cited AS (
+  SELECT DISTINCT response_id, 'message' AS kind, unnest(regexp_extract_all(text, 'message_id=([0-9]+)', 1)) AS source FROM texts
+  UNION ALL SELECT response_id, 'url', url FROM digest_links),
+held AS (
+  SELECT {_local('sent_at')} AS digest_date, source_chat_id, 'message' AS kind, CAST(source_message_id AS VARCHAR) AS source FROM stored_messages
+  UNION ALL SELECT local_date, source_chat_id, 'url', url FROM dl)
+SELECT c.response_id, t.digest_date, t.chat AS source_chat_id, c.kind, c.source,
+  EXISTS (SELECT 1 FROM held h WHERE h.digest_date = t.digest_date AND h.kind = c.kind AND h.source = c.source
+          AND (t.chat IS NULL OR h.source_chat_id = t.chat)) AS is_known
+FROM cited c JOIN texts t USING (response_id)"""

@@ -27,3 +27,9 @@ def strip_blank(col: Column) -> Column:
 def has_visible(col: Column) -> Column:
     """True when the text holds at least one character that is not white space."""
     return F.coalesce(col.rlike(rf"[^{WHITESPACE}]"), F.lit(False))
+
+
+def distinct_words(text: Column) -> Column:
+    """The different words of a text in lower case: runs of letters, combining marks and numbers."""
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    return F.array_distinct(F.transform(found, F.lower))

@@ -22,9 +22,9 @@ from daybook.functions import profiles
 from daybook.functions.days import DEFAULT_ZONE, previous_local_day
 from daybook.operators import days as day_ops
 from daybook.operators import digest as dg
-from daybook.operators import ingest, links as link_ops, quality, runs as run_ops, threads
+from daybook.operators import domains, ingest, links as link_ops, quality, runs as run_ops, threads
 from daybook.plans import digests as digest_plan
-from daybook.plans import importing, linking, publishing, upkeep
+from daybook.plans import importing, linking, publishing, search, upkeep
 from daybook.plans.summarizers import RecordedReplies
 from daybook.sources import tables as tbl
 from daybook.streaming import incremental
@@ -37,6 +37,7 @@ REFRESH_LAST = dt.date(2026, 5, 31)
 SCAN_START = dt.datetime(2026, 4, 1, 21, 0, tzinfo=dt.UTC)
 SCAN_END = dt.datetime(2026, 4, 8, 21, 0, tzinfo=dt.UTC)
 AS_OF = "2026-04-13T01:00:00+00:00"
+SEARCHES = ["API", "далее", "docs example"]
 DELETED_SENDERS = [6000000000, 6000000001, 6000000002]
 
 
@@ -367,6 +368,19 @@ def url_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_ops.url_first_seen(link_ops.dated_links(_tables(spark, data_dir).messages(), ZONE))
 
 
+def link_domains_by_chat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and messages per chat and registrable domain, subdomains counted together."""
+    t = _tables(spark, data_dir)
+    return domains.link_domains_by_chat(t.messages(), t.public_suffixes())
+
+
+def search_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links whose messages hold all words of a query, found through an index of the stored messages."""
+    t = _tables(spark, data_dir, "search-links")
+    search.build_link_search(t)
+    return search.search_links(t, SEARCHES)
+
+
 def approx_distinct_links_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct URLs per local day."""
     return link_ops.approx_distinct_links_per_day(link_ops.dated_links(_tables(spark, data_dir).messages(), ZONE))
@@ -420,6 +434,12 @@ def validate_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("response_id", "digest_date", "markdown", "reject_reason")
 
 
+def check_digest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message id and link that a recorded digest cites, and whether its day has it."""
+    t = _tables(spark, data_dir)
+    return dg.check_digest_sources(t.responses(), t.messages(), ZONE)
+
+
 def response_quality_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable, badly formed and well-formed replies per summarizer model."""
     return dg.response_quality_by_model(_tables(spark, data_dir).responses())
@@ -493,7 +513,7 @@ def refresh_digests_after_import(spark: SparkSession, data_dir: str) -> DataFram
         t, None, None, RecordedReplies(t.responses()), ZONE, only_dates=touched,
         export_folder=os.path.join(t.write_root, "digest_texts"),
     )
-    counts, _ = digest_plan.digest_inputs(t.messages(), None, None, ZONE, only_dates=touched)
+    counts, _ = digest_plan.digest_inputs(t.messages_by_date(), None, None, ZONE, only_dates=touched)
     counts = counts.withColumnRenamed("local_date", "digest_date")
     return touched.join(counts, "digest_date").select(
         "digest_date", "new_messages", "message_count", "link_count", "is_truncated"

@@ -30,11 +30,30 @@ def with_local_date(messages: DataFrame, zone: str, name: str = "local_date") ->
 
 
 def in_local_days(messages: DataFrame, first: dt.date, last: dt.date, zone: str) -> DataFrame:
-    """Messages whose local date lies in [first, last]; the UTC range is a pushed-down filter."""
+    """Messages whose local date lies in [first, last]; the UTC range is a pushed-down filter.
+
+    Where messages carry ``sent_date``, by which a compacted store is laid out, other dates' folders stay closed.
+    """
     start, end = utc_bounds(first, last, zone)
+    if "sent_date" in messages.columns:
+        messages = messages.where(F.col("sent_date").between(F.lit(start.date()), F.lit(end.date())))
     return messages.where((F.col("sent_at") >= F.lit(start)) & (F.col("sent_at") < F.lit(end)))
 
 
+def on_local_dates(messages: DataFrame, days: list[dt.date], zone: str) -> DataFrame:
+    """Messages of single local dates.
+
+    A calendar has few dates however many messages there are, so they go into the plan as values, where they
+    keep other dates' files from being read.
+    """
+    if not days:
+        return messages.where(F.lit(False))
+    near = {day + dt.timedelta(days=n) for day in days for n in (-1, 0, 1)}
+    if "sent_date" in messages.columns:
+        messages = messages.where(F.col("sent_date").isin(near))
+    return in_local_days(messages, min(days), max(days), zone).where(local_date(F.col("sent_at"), zone).isin(days))
+
+
 def bucket_local_days(messages: DataFrame, zone: str) -> DataFrame:
     """Each message with its local date and the UTC bounds of that day (23 to 25 hours long)."""
     d = with_local_date(messages, zone)

@@ -14,6 +14,11 @@ from daybook.functions.days import local_date
 from daybook.sources.schemas import LINK_KEY, MESSAGE_KEY
 
 
+def url_host() -> F.Column:
+    """The host of the canonical URL in the column ``url``."""
+    return F.regexp_extract("url", r"^[^:]*://([^:/?]*)", 1)
+
+
 def urls_of(df: DataFrame) -> F.Column:
     """A row's distinct canonical URLs: the staged ``urls`` column when present, else from ``text``."""
     return F.col("urls") if "urls" in df.columns else urls.message_urls(F.col("text"))
@@ -60,18 +65,18 @@ def dated_links(messages: DataFrame, zone: str) -> DataFrame:
 
 def link_hosts_daily(links: DataFrame) -> DataFrame:
     """Links, distinct messages and distinct chats per local day and host."""
-    host = F.regexp_extract(F.col("url"), r"^[^:]*://([^:/?]*)", 1)
-    return links.withColumn("host", host).groupBy("local_date", "host").agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_distinct(*MESSAGE_KEY).alias("messages"),
+    # a message's links to one host are put together first, so that rows then count messages
+    per_message = links.groupBy("local_date", url_host().alias("host"), *MESSAGE_KEY).agg(F.count(F.lit(1)).alias("links"))
+    return per_message.groupBy("local_date", "host").agg(
+        F.sum("links").alias("links"),
+        F.count(F.lit(1)).alias("messages"),
         F.count_distinct("source_chat_id").alias("chats"),
     )
 
 
 def link_hosts_by_chat(links: DataFrame) -> DataFrame:
     """Per chat and host: links, distinct messages, and the first and last local day it appeared."""
-    host = F.regexp_extract(F.col("url"), r"^[^:]*://([^:/?]*)", 1)
-    return links.withColumn("host", host).groupBy("source_chat_id", "host").agg(
+    return links.withColumn("host", url_host()).groupBy("source_chat_id", "host").agg(
         F.count(F.lit(1)).alias("links"),
         F.count_distinct(*MESSAGE_KEY).alias("messages"),
         F.min("local_date").alias("first_date"),

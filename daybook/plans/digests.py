@@ -55,15 +55,15 @@ def scope_days(
     only_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Messages of the selected local days, with ``local_date``; the UTC range is pushed down."""
+    if only_dates is not None:
+        messages = day_ops.on_local_dates(messages, [r.digest_date for r in only_dates.select("digest_date").distinct().collect()], zone)
     scoped = messages
     if first is not None and last is not None:
         scoped = day_ops.in_local_days(messages, first, last, zone)
         scoped = day_ops.with_local_date(scoped, zone).where(F.col("local_date").between(F.lit(first), F.lit(last)))
     else:
         scoped = day_ops.with_local_date(scoped, zone)
-    if only_dates is not None:
-        scoped = scoped.join(only_dates.select(F.col("digest_date").alias("local_date")).distinct(), "local_date", "left_semi")
-    return scoped
+    return scoped.drop("sent_date")
 
 
 def day_counts(scoped: DataFrame, kept: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -128,7 +128,7 @@ def run_daily_digests(
     stage = os.path.join(tables.target("digest_staging"), label)
     keys = [*group_cols, "digest_date"]
 
-    scoped = scope_days(tables.messages(), first, last, zone, only_dates)
+    scoped = scope_days(tables.messages_by_date(), first, last, zone, only_dates)
     # kept rows are staged with their URL arrays, so every later step reuses one extraction
     day_ops.capped_messages(scoped.drop("local_date"), zone, group_cols).withColumn(
         "urls", link_ops.urls_of_text()

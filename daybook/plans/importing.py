@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators import ingest, runs
+from daybook.plans import search
 from daybook.session import staged
 from daybook.sources import key_index
 from daybook.sources.files import finished, subfolders
@@ -86,6 +87,8 @@ def append_messages(tables: Tables, outcomes: DataFrame, label: str) -> str:
     if index:
         # after a stop the same keys may be added again, which does no harm
         index.add(outcomes.where(F.col("outcome") == ingest.NEW))
+    if search.is_indexed(tables):
+        search.index_messages(tables, tables.spark.read.parquet(added), label)
     return added
 
 

@@ -12,7 +12,7 @@ received, for backfills and re-publishing without calling a model again.
 
 from __future__ import annotations
 
-import concurrent.futures
+import multiprocessing
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,6 +25,48 @@ from daybook.operators.digest import latest_replies
 REPLY_FIELDS = "response string, model string, error_code string"
 
 
+class _Caller:
+    """Calls a function in a process of its own, which is ended when a call takes too long."""
+
+    def __init__(self, fn: Callable[[str], str], timeout: float):
+        self.fn, self.timeout = fn, timeout
+        self.process = None
+
+    def _answer(self, line) -> None:
+        while True:
+            request = line.recv()
+            try:
+                reply = self.fn(request)
+            except Exception:
+                reply = None
+            line.send(reply if isinstance(reply, str) else None)
+
+    def call(self, request: str) -> str | None:
+        """The reply, or none if the call failed or took too long."""
+        if self.process is None:
+            # a fork needs no pickling of the function, which may be any closure
+            fork = multiprocessing.get_context("fork")
+            self.line, other = fork.Pipe()
+            self.process = fork.Process(target=self._answer, args=(other,), daemon=True)
+            self.process.start()
+            other.close()
+        try:
+            self.line.send(request)
+            if self.line.poll(self.timeout):
+                return self.line.recv()
+        except (EOFError, OSError):
+            pass  # the call ended its process
+        self.close()
+        return None
+
+    def close(self) -> None:
+        if self.process is not None:
+            self.process.kill()
+            self.process.join()
+            self.line.close()
+            self.process = None
+
+
 class CallableSummarizer:
     """Calls ``fn(request_json) -> raw_reply_json`` once per request; failures become ``llm_error``.
 
@@ -32,8 +74,8 @@ class CallableSummarizer:
     into digest text happens afterwards, in Spark.
 
     ``max_concurrent`` bounds how many calls run at once across the cluster (one task per slot);
-    ``timeout`` seconds bound each call.  There is no retry.  A call that outlives its time keeps its
-    slot until it returns, so requests that wait for the slot longer than ``timeout`` fail as well.
+    ``timeout`` seconds bound each call.  There is no retry.  A call that outlives its time is ended with its
+    process, and the next request gets a new one, so every request is called once.
     """
 
     def __init__(self, fn: Callable[[str], str], model: str, max_concurrent: int = 4, timeout: float = 60.0):
@@ -47,30 +89,17 @@ class CallableSummarizer:
         key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in requests.schema.fields if f.name in keys)
 
         def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
+            caller = _Caller(fn, timeout)
             try:
                 for pdf in batches:
-                    out, errs = [], []
-                    for req in pdf["request"]:
-                        try:
-                            call = pool.submit(fn, req)
-                            reply = call.result(timeout=timeout)
-                            ok = isinstance(reply, str)
-                        except concurrent.futures.TimeoutError:
-                            # one that still waits for the slot must not be called later on
-                            call.cancel()
-                            reply, ok = None, False
-                        except Exception:
-                            reply, ok = None, False
-                        out.append(reply if ok else None)
-                        errs.append(None if ok else LLM_ERROR)
+                    replies = [caller.call(request) for request in pdf["request"]]
                     res = pdf[keys].copy()
-                    res["response"] = out
+                    res["response"] = replies
                     res["model"] = model
-                    res["error_code"] = errs
+                    res["error_code"] = [LLM_ERROR if r is None else None for r in replies]
                     yield res
             finally:
-                pool.shutdown(wait=False, cancel_futures=True)
+                caller.close()
 
         spread = requests.repartition(self.max_concurrent, *keys)
         return spread.mapInPandas(call_all, f"{key_schema}, {REPLY_FIELDS}")

@@ -62,7 +62,7 @@ def delete_sender_messages(tables: Tables, sender_ids: list[int], zone: str = DE
         gone.select(*MESSAGE_KEY).write.mode("append").parquet(tables.target("deleted_messages"))
         tables.rewrite("stored_links", links.join(gone, MESSAGE_KEY, "left_anti").select(*LINK_COLUMNS))
         _rewrite_messages(tables, messages.where(~F.coalesce(F.col("sender_id").isin(sender_ids), F.lit(False))))
-    counts, _ = digest_inputs(tables.messages(), None, None, zone, only_dates=lost)
+    counts, _ = digest_inputs(tables.messages_by_date(), None, None, zone, only_dates=lost)
     none = F.lit(0).cast("long")
     return lost.join(counts.withColumnRenamed("local_date", "digest_date"), "digest_date", "left").select(
         "digest_date", "removed_messages",

@@ -108,4 +108,6 @@ FATAL_ERROR_CODES = (
     "internal_error",
 )
 
+PUBLIC_SUFFIXES = T.StructType([T.StructField("rule", T.StringType())])
+
 RUN_FINISHES = T.StructType([T.StructField("run_seq", T.LongType()), T.StructField("finished_at", T.TimestampType())])

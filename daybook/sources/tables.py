@@ -44,7 +44,7 @@ class Tables:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, write_root: str | None = None) -> "Tables":
         names = ["raw_messages", "import_runs", "stored_messages", "stored_links",
-                 "stored_digests", "model_responses", "run_finishes"]
+                 "stored_digests", "model_responses", "run_finishes", "public_suffixes"]
         return cls(spark, {n: [os.path.join(folder, f"{n}.parquet")] for n in names}, write_root)
 
     def rewritten(self, name: str) -> str | None:
@@ -143,6 +143,9 @@ class Tables:
     def run_finishes(self) -> DataFrame:
         return read_parquet(self.spark, self.locations.get("run_finishes", []), schemas.RUN_FINISHES)
 
+    def public_suffixes(self) -> DataFrame:
+        return read_parquet(self.spark, self.locations.get("public_suffixes", []), schemas.PUBLIC_SUFFIXES)
+
     def chat_digests(self) -> DataFrame:
         """The latest published digest of each chat and date."""
         versions = self.spark.read.parquet(self.target("chat_digests"))

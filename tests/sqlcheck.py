@@ -11,7 +11,7 @@ import duckdb
 
 from daybook.duckdb_sql import WRITE_TIME_COLUMNS as UNCOMPARED
 
-TABLES = ["raw_messages", "import_runs", "stored_messages", "stored_links", "stored_digests", "model_responses"]
+TABLES = ["raw_messages", "import_runs", "stored_messages", "stored_links", "stored_digests", "model_responses", "public_suffixes"]
 
 
 def duck_rows(folder: str, sql: str, zone: str = "UTC") -> tuple[list[str], list[tuple]]:

@@ -13,7 +13,7 @@ ODD_CASES = [
     "classify_import", "insert_messages", "import_history", "import_checkpoints", "changed_resends",
     "normalize_messages", "validate_messages", "canonicalize_links", "extract_message_links",
     "capped_days", "daily_digests", "audit_constraints", "reply_thread_roots", "sender_directory",
-    "extract_response_text", "incremental_import",
+    "extract_response_text", "incremental_import", "search_links", "link_domains_by_chat", "check_digest_sources",
 ]
 
 

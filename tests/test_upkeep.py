@@ -16,6 +16,7 @@ from daybook.plans import digests, importing, linking, upkeep
 from daybook.plans.summarizers import CallableSummarizer, RecordedReplies
 from daybook.sources import schemas
 from daybook.sources.tables import Tables
+from test_plans import plan_of
 
 KEY = ["source_chat_id", "source_message_id"]
 
@@ -141,6 +142,36 @@ def test_timed_out_calls_keep_their_slot(spark):
     assert {r.response for r in got} <= {None, "1"}
 
 
+def test_requests_after_a_hung_call_are_answered(spark):
+    def answer(request):
+        if request == "3":
+            time.sleep(600)
+        if request == "4":
+            raise ValueError("made up for the test")
+        if request == "5":
+            os._exit(1)
+        return "re: " + request
+
+    requests = spark.createDataFrame([(i, str(i)) for i in range(8)], "k int, request string").coalesce(1)
+    got = CallableSummarizer(answer, "m", max_concurrent=1, timeout=3).replies(requests, ["k"]).collect()
+    assert {r.k: r.response for r in got} == {i: None if i in (3, 4, 5) else f"re: {i}" for i in range(8)}
+    assert {r.k for r in got if r.error_code} == {3, 4, 5}
+
+
+def test_digests_of_a_compacted_store_open_only_their_dates(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    plain = tables(spark, folder, os.path.join(scratch, "plain"))
+    t = tables(spark, folder, scratch)
+    upkeep.compact_messages(t)
+    day = dt.date(2026, 4, 12)
+    dates = spark.createDataFrame([(day,), (dt.date(2026, 3, 7),)], "digest_date date")
+    for scope in ({"first": day, "last": day}, {"first": None, "last": None, "only_dates": dates}):
+        counts, _ = digests.digest_inputs(t.messages_by_date(), **scope)
+        assert sorted(counts.collect()) == sorted(digests.digest_inputs(plain.messages(), **scope)[0].collect())
+        scans = [part for part in plan_of(counts).split("\n\n") if "stored_messages_rewritten" in part]
+        assert scans and all("sent_date" in s.split("PartitionFilters: [")[1].splitlines()[0] for s in scans)
+
+
 def test_repeated_name_in_a_reply_takes_its_last_value(spark):
     session.prepare(spark)
     reply = spark.createDataFrame([('{"output_text": "a", "output_text": "b"}',)], "r string")
