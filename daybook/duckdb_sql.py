@@ -785,3 +785,56 @@ SELECT c.response_id, t.digest_date, t.chat AS source_chat_id, c.kind, c.source,
   EXISTS (SELECT 1 FROM held h WHERE h.digest_date = t.digest_date AND h.kind = c.kind AND h.source = c.source
           AND (t.chat IS NULL OR h.source_chat_id = t.chat)) AS is_known
 FROM cited c JOIN texts t USING (response_id)"""
+
+ORACLES["missing_message_ranges"] = """
+WITH rows AS (
+  SELECT chat_id AS c, id AS i, reply_to_msg_id AS r FROM raw_messages WHERE chat_id IS NOT NULL
+  UNION ALL SELECT source_chat_id, source_message_id, reply_to_message_id FROM stored_messages),
+known AS (SELECT DISTINCT c, i FROM rows WHERE i >= 1),
+ranges AS (SELECT c, i AS a, lead(i) OVER (PARTITION BY c ORDER BY i) AS b FROM known)
+SELECT ranges.c AS source_chat_id, a + 1 AS first_missing_id, b - 1 AS last_missing_id, b - a - 1 AS missing,
+  count(DISTINCT r) AS replied_ids
+FROM ranges LEFT JOIN rows ON rows.c = ranges.c AND r > a AND r < b WHERE b - a > 1 GROUP BY ranges.c, a, b"""
+
+ORACLES["daily_topic_words"] = f"""
+WITH texts AS (SELECT {_local('sent_at')} AS local_date, regexp_replace(text, '{_URL}', ' ', 'g') AS text FROM stored_messages),
+used AS (
+  SELECT local_date, unnest(list_distinct(list_transform(regexp_extract_all(text, '[\\pL\\pM\\pN]+'), lambda w: lower(w)))) AS word FROM texts),
+counted AS (SELECT local_date, word, count(*) AS messages FROM used GROUP BY ALL),
+scored AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS days,
+    round(messages * ln((SELECT count(DISTINCT local_date) FROM texts) / count(*) OVER (PARTITION BY word)), 6) AS score FROM counted)
+SELECT local_date, row_number() OVER (PARTITION BY local_date ORDER BY score DESC, word COLLATE "binary") AS word_rank, word, messages, days, score
+FROM scored WHERE score > 0 QUALIFY word_rank <= 10"""
+
+ORACLES["assemble_weekly_prompts"] = f"""
+WITH {_ALL_LINKS},
+written AS (
+  SELECT CAST(date_trunc('week', digest_date) AS DATE) AS week_start, count(*) AS digests,
+    string_agg(markdown || chr(10), '' ORDER BY digest_date, digest_id) AS texts
+  FROM stored_digests WHERE model <> 'none' GROUP BY 1),
+shared AS (
+  SELECT CAST(date_trunc('week', local_date) AS DATE) AS week_start, url, count(*) AS n,
+    first(source_message_id ORDER BY m.sent_at, source_chat_id, source_message_id) AS id
+  FROM dl JOIN stored_messages m USING (source_chat_id, source_message_id) GROUP BY ALL),
+top AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY n DESC, url COLLATE "binary") AS place FROM shared QUALIFY place <= 50),
+lines AS (SELECT week_start, count(*) AS links, string_agg('message_id=' || id || ': ' || url || chr(10), '' ORDER BY place) AS body FROM top GROUP BY 1)
+SELECT week_start, digests, coalesce(links, 0) AS links,
+  'DIGESTS' || chr(10) || texts || 'LINKS' || chr(10) || coalesce(body, '') AS prompt
+FROM written LEFT JOIN lines USING (week_start)"""
+
+ORACLES["digest_source_texts"] = f"""
+WITH {_CLASSIFIED},
+versions AS (
+  SELECT source_chat_id, source_message_id, imported_at AS known_at, run_seq, source_seq, {_utc('sent_at')} AS sent_at, text FROM stored_messages
+  UNION ALL
+  SELECT source_chat_id, source_message_id, started_at, run_seq, source_seq, parsed, message
+  FROM classified JOIN import_runs USING (run_seq) WHERE outcome IN ('new', 'existing')),
+placed AS (SELECT *, row_number() OVER (ORDER BY known_at, run_seq, source_seq, sent_at, text COLLATE "binary") AS place FROM versions),
+last AS (SELECT source_chat_id, source_message_id, arg_max(text, place) AS last_text FROM placed GROUP BY ALL),
+held AS (
+  SELECT digest_id, digest_date, timezone, source_chat_id, source_message_id, arg_max(row(text, known_at, sent_at), place) AS v
+  FROM stored_digests JOIN placed ON known_at <= updated_at GROUP BY ALL)
+SELECT digest_id, digest_date, source_chat_id, source_message_id, v[1] AS text, {_utc('v[2]')} AS known_at, v[1] <> last_text AS changed_since
+FROM held JOIN last USING (source_chat_id, source_message_id)
+WHERE CAST(timezone(timezone, timezone('UTC', v[3])) AS DATE) = digest_date"""

@@ -19,8 +19,8 @@ def check_zone(zone: str) -> ZoneInfo:
         raise ValueError(f"unknown time zone: {zone!r}") from None
 
 
-def local_date(ts: Column, zone: str) -> Column:
-    """Calendar date of an instant in ``zone`` (the session zone is pinned to UTC)."""
+def local_date(ts: Column, zone: str | Column) -> Column:
+    """Calendar date of an instant in ``zone``, a name or a column of names (the session zone is pinned to UTC)."""
     return F.to_date(F.from_utc_timestamp(ts, zone))
 
 

@@ -22,12 +22,12 @@ from daybook.functions import profiles
 from daybook.functions.days import DEFAULT_ZONE, previous_local_day
 from daybook.operators import days as day_ops
 from daybook.operators import digest as dg
-from daybook.operators import domains, ingest, links as link_ops, quality, runs as run_ops, threads
+from daybook.operators import domains, gaps, ingest, links as link_ops, quality, runs as run_ops, threads, topics, versions
 from daybook.plans import digests as digest_plan
 from daybook.plans import importing, linking, publishing, search, upkeep
 from daybook.plans.summarizers import RecordedReplies
 from daybook.sources import tables as tbl
-from daybook.streaming import incremental
+from daybook.streaming import groups, incremental, sessions
 
 ZONE = DEFAULT_ZONE
 RANGE_FIRST = dt.date(2026, 2, 27)
@@ -281,6 +281,17 @@ def sender_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sender_directory(_tables(spark, data_dir).messages())
 
 
+def missing_message_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the ids of each chat's history, and how many of the missing messages were replied to."""
+    t = _tables(spark, data_dir)
+    return gaps.missing_message_ranges(t.raw_messages(), t.messages())
+
+
+def daily_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each local day's talk apart."""
+    return topics.daily_topic_words(_tables(spark, data_dir).messages(), ZONE)
+
+
 def dangling_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored messages replying to an id not stored in their chat."""
     return quality.dangling_replies(_tables(spark, data_dir).messages())
@@ -298,6 +309,22 @@ def related_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.related_message_groups(_tables(spark, data_dir).messages(), ZONE)
 
 
+def live_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of related messages, kept by a restartable stream over the stored messages."""
+    session.prepare(spark)
+    root = session.new_area(spark, "live-groups")
+    groups.stream_groups(spark, os.path.join(data_dir, "stored_messages.parquet"), root, ZONE)
+    return groups.read_groups(spark, root)
+
+
+def conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chat's conversations, separated by 30 minutes of silence, from a restartable stream."""
+    session.prepare(spark)
+    root = session.new_area(spark, "sessions")
+    sessions.stream_sessions(spark, os.path.join(data_dir, "stored_messages.parquet"), root)
+    return sessions.read_sessions(spark, root)
+
+
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each declared rule of the stored tables."""
     t = _tables(spark, data_dir)
@@ -494,6 +521,18 @@ def export_digest_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.read_digest_texts(spark, folder)
 
 
+def assemble_weekly_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's digests and most shared links as one text for the summarizer."""
+    t = _tables(spark, data_dir)
+    return topics.assemble_weekly_prompts(t.digests(), t.messages(), ZONE)
+
+
+def digest_source_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message texts known when each digest was last written, and which of them changed since."""
+    t = _tables(spark, data_dir)
+    return versions.digest_source_texts(t.digests(), versions.message_versions(t.messages(), _classified(t), t.import_runs()))
+
+
 def dates_to_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates whose published digest is missing or stale."""
     t = _tables(spark, data_dir)

@@ -33,7 +33,7 @@ def _earlier(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFra
     return df.where(F.col("batch_id") < batch_id).select([f.name for f in schema.fields])
 
 
-def _batch_path(folder: str, batch_id: int) -> str:
+def batch_path(folder: str, batch_id: int) -> str:
     return os.path.join(folder, f"batch_id={batch_id}")
 
 
@@ -49,7 +49,8 @@ def stream_files(spark: SparkSession, source: str, schema, max_files: int | None
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str):
+def run_stream(stream: DataFrame, handler, checkpoint: str):
+    """Process all that has landed since the checkpoint, batch by batch."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -99,19 +100,19 @@ def incremental_import(tables: Tables, source: str, root: str, max_files: int |
         known = tables.known_keys()
         known = known if earlier is None else known.unionByName(earlier)
         # outcomes are staged once per batch id; a replay replaces them and reads them back
-        staged = _batch_path(layout.outcomes, batch_id)
+        staged = batch_path(layout.outcomes, batch_id)
         ingest.classify_import(ingest.listed_rows(batch, runs_df), known).write.mode("overwrite").parquet(staged)
         classified = spark.read.parquet(staged)
-        ingest.new_messages(classified).write.mode("overwrite").parquet(_batch_path(layout.messages, batch_id))
-        quarantine_rows(classified).write.mode("overwrite").parquet(_batch_path(layout.quarantine, batch_id))
+        ingest.new_messages(classified).write.mode("overwrite").parquet(batch_path(layout.messages, batch_id))
+        quarantine_rows(classified).write.mode("overwrite").parquet(batch_path(layout.quarantine, batch_id))
         counts = classified.groupBy("run_seq").agg(
             F.count(F.lit(1)).alias("processed"),
             *[F.count_if(F.col("outcome") == o).alias(c) for o, c in
               zip(ingest.OUTCOME_ORDER, run_ops.COUNTERS[1:])],
         )
-        counts.write.mode("overwrite").parquet(_batch_path(layout.counters, batch_id))
+        counts.write.mode("overwrite").parquet(batch_path(layout.counters, batch_id))
 
-    _run(stream_files(spark, source, schemas.RAW, max_files), handle, layout.checkpoint)
+    run_stream(stream_files(spark, source, schemas.RAW, max_files), handle, layout.checkpoint)
     return layout
 
 
@@ -158,9 +159,9 @@ def incremental_links(tables: Tables, source: str, root: str, max_files: int | N
         earlier = _earlier(spark, out, batch_id, schemas.LINKS)
         known = base if earlier is None else base.unionByName(earlier)
         fresh = link_ops.insert_absent_links(known, link_ops.extract_message_links(batch))
-        fresh.select(*schemas.LINK_COLUMNS).write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        fresh.select(*schemas.LINK_COLUMNS).write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-    _run(stream_files(spark, source, schemas.MESSAGES, max_files), handle, os.path.join(root, "checkpoint"))
+    run_stream(stream_files(spark, source, schemas.MESSAGES, max_files), handle, os.path.join(root, "checkpoint"))
     if not exists(out):
         return base
     return base.unionByName(spark.read.parquet(out).select(*schemas.LINK_COLUMNS))
@@ -180,7 +181,7 @@ def streaming_daily_message_counts(
     ).agg(F.count(F.lit(1)).alias("message_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
     query = (
         counts.writeStream.outputMode("update")
