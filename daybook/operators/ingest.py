@@ -78,6 +78,21 @@ def listed_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return raw.join(runs.select("run_seq"), "run_seq", "left_semi")
 
 
+def judge(raw: DataFrame) -> DataFrame:
+    """Landed rows with their message key, whether they carry content (``_content``), and the reject reason of those that do.
+
+    A row with content and no reject reason is accepted, whatever is stored.
+    """
+    content = content_condition()
+    return raw.select(
+        "*",
+        F.coalesce("chat_id", F.lit(0).cast("long")).alias("source_chat_id"),
+        F.coalesce("id", F.lit(0).cast("long")).alias("source_message_id"),
+        F.when(content, timestamps.reject_reason(F.col("id"), F.col("date"))).alias("reject_reason"),
+        content.alias("_content"),
+    )
+
+
 def classify_import(raw: DataFrame, known: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every landed row with its outcome, reject reason and the fields a stored message takes.
 
@@ -90,14 +105,7 @@ def classify_import(raw: DataFrame, known: DataFrame, buckets: int | None = None
     share the first position are put in order by their content, and the first of them is ``new``;
     nothing depends on how rows happen to be partitioned or read.
     """
-    content = content_condition()
-    judged = raw.select(
-        "*",
-        F.coalesce("chat_id", F.lit(0).cast("long")).alias("source_chat_id"),
-        F.coalesce("id", F.lit(0).cast("long")).alias("source_message_id"),
-        F.when(content, timestamps.reject_reason(F.col("id"), F.col("date"))).alias("reject_reason"),
-        content.alias("_content"),
-    )
+    judged = judge(raw)
     position = F.struct("run_seq", "source_seq")
     accepted = judged.where(F.col("_content") & F.col("reject_reason").isNull())
     keyed = accepted.select(*MESSAGE_KEY, position.alias("_at"))

@@ -94,6 +94,26 @@ def test_indexed_keys_are_not_shuffled_and_give_the_same_outcomes(spark, data_ro
     assert import_into.added.join(t.known_keys(), schemas.MESSAGE_KEY, "left_anti").count() == 0
 
 
+def test_stream_knows_what_other_imports_store(spark, scratch):
+    folder, root = os.path.join(scratch, "in"), os.path.join(scratch, "stream")
+    landed(spark, folder, [{"id": 1, "date": AT, "message": "x"}, {"id": 2, "date": AT, "message": "x"}])
+    t = Tables.in_folder(spark, folder, write_root=os.path.join(scratch, "out"))
+    files = os.path.join(scratch, "files")
+    rows.raw(spark, [{"id": 1, "date": AT, "message": "x"}]).write.mode("append").parquet(files)
+
+    def streamed():
+        layout = incremental.incremental_import(t, files, root)
+        return sorted(r.source_message_id for r in spark.read.parquet(layout.messages).collect())
+
+    assert streamed() == [1]
+    importing.import_history(t)
+    rows.raw(spark, [{"id": i, "date": AT, "message": "x", "source_seq": 9} for i in (1, 2, 3, 3)]).write.mode("append").parquet(files)
+    assert streamed() == [1, 3]
+    upkeep.compact_messages(t)
+    rows.raw(spark, [{"id": i, "date": AT, "message": "x"} for i in (2, 3, 4)]).write.mode("append").parquet(files)
+    assert streamed() == [1, 3, 4]
+
+
 def test_rows_tied_but_for_their_sender(spark):
     tied = [{"id": 1, "date": AT, "message": "x", "source_seq": 1, "sender": {"first_name": n}} for n in ("Bea", None, "Ada")]
     none = spark.createDataFrame([], schemas.MESSAGE_KEYS)
