@@ -8,6 +8,8 @@ encoding only, so a position given up once is never tried again, and the work st
 
 from __future__ import annotations
 
+import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,12 +23,22 @@ from daybook.llm import pieces, vocabulary
 
 
 class Encoder:
-    """Encodes pieces of text; ``max_pieces`` bounds the memory of pieces already encoded."""
+    """Encodes pieces of text and remembers those met lately.
 
-    def __init__(self, content: bytes, max_pieces: int = 400_000):
+    ``max_bytes`` bounds what is remembered in each of two generations; once the new one is full, the old one
+    goes.  ``MAX_PAIRS`` bounds the answers on which tokens may be neighbours, which are worked out again when needed.
+    """
+
+    #: What an entry takes besides its bytes.
+    ENTRY = 200
+    MAX_PAIRS = 1_000_000
+
+    def __init__(self, content: bytes, max_bytes: int = 50_000_000):
         self.neighbours = vocabulary.neighbours_of(content)
-        self.max_pieces = max_pieces
+        self.max_bytes = max_bytes
         self.encoded: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.room = max_bytes
         ranks = self.neighbours.ranks
         self.sizes = [0] * (max(ranks.values()) + 1)
         #: The longest token that is a proper prefix of each, or -1.
@@ -66,6 +78,21 @@ class Encoder:
                 token = shorter[token]
         return out
 
+    def remembered(self, piece: bytes) -> bytes:
+        """The token ids of a piece as 32-bit integers."""
+        ids = self.encoded.get(piece)
+        if ids is None:
+            ids = self.older.get(piece)
+            if ids is None:
+                ids = array("i", self.encode_piece(piece)).tobytes()
+            self.room -= len(piece) + len(ids) + self.ENTRY
+            if self.room < 0:
+                self.older, self.encoded, self.room = self.encoded, {}, self.max_bytes
+                if len(self.neighbours.known) > self.MAX_PAIRS:
+                    self.neighbours.known.clear()
+            self.encoded[piece] = ids
+        return ids
+
     def encode_batch(self, texts: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in one array, and how many each text has."""
         data, begins = pieces.marked_bytes(texts, classes)
@@ -73,14 +100,7 @@ class Encoder:
         starts = np.flatnonzero(data >= 256)
         lengths = np.diff(np.append(starts, len(joined)))
         look_at, which = pieces.distinct_pieces(joined, starts, lengths)
-        known = self.encoded
-        if len(known) > self.max_pieces:
-            known.clear()
-        found = [joined[a : a + n] for a, n in zip(starts[look_at].tolist(), lengths[look_at].tolist())]
-        for piece in found:
-            if piece not in known:
-                known[piece] = np.array(self.encode_piece(piece), dtype=np.int32).tobytes()
-        encoded = [known[piece] for piece in found]
+        encoded = [self.remembered(joined[a : a + n]) for a, n in zip(starts[look_at].tolist(), lengths[look_at].tolist())]
         ids = np.frombuffer(b"".join(encoded), dtype=np.int32)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         # lay the pieces' ids out in the order of the texts
@@ -124,6 +144,37 @@ def encode(texts: DataFrame, content: bytes, text: str = "text", name: str = "id
     return texts.select(*kept).mapInArrow(run, schema)
 
 
+def decode_ids(ids: list[int], tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids))
+
+
+def round_trip_digests(texts: DataFrame, content: bytes, text: str = "text") -> DataFrame:
+    """``doc_id``, the number of its text's token ids, and the SHA-256 of the ids and of the bytes they decode to.
+
+    Ids are digested as decimal numbers joined by commas.  Texts are encoded and decoded in one pass, so no ids
+    leave the task.
+    """
+    classes = pieces.character_classes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table, tokens = encoder_of(content), pieces.class_table(classes), vocabulary.neighbours_of(content).tokens
+        for batch in batches:
+            column = batch.column(1).cast(pa.binary())
+            for a, b in pieces.slices(column):
+                ids, counts = encoder.encode_batch([t or b"" for t in column[a:b].to_pylist()], table)
+                rows = [x.tolist() for x in np.split(ids, counts.cumsum()[:-1])]
+                digests = [
+                    [hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in rows],
+                    [hashlib.sha256(decode_ids(row, tokens)).hexdigest() for row in rows],
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[a:b], pa.array(counts), *map(pa.array, digests)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+                )
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", text).mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def decode(encoded: DataFrame, content: bytes, ids: str = "ids", name: str = "decoded") -> DataFrame:
     """The rows with one more column, the bytes that the token ids stand for.
 
@@ -135,7 +186,7 @@ def decode(encoded: DataFrame, content: bytes, ids: str = "ids", name: str = "de
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary.neighbours_of(content).tokens
         for batch in batches:
-            decoded = [b"".join(map(tokens.__getitem__, row or ())) for row in (r.as_py() for r in batch.column(position))]
+            decoded = [decode_ids(row or [], tokens) for row in (r.as_py() for r in batch.column(position))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, name])
 
     return encoded.select(*kept).mapInArrow(run, schema)

@@ -71,13 +71,7 @@ def source_schedule(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     content = vocabulary.read_file(vocabulary.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_pairs.encode(read_table(spark, folder, "documents").select("doc_id", "text"), content).select("doc_id", "ids")
-    return byte_pairs.decode(encoded, content).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return byte_pairs.round_trip_digests(read_table(spark, folder, "documents"), content)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
