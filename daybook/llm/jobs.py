@@ -89,7 +89,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     content = vocabulary.read_file(vocabulary.tokenizer_path("byte_bpe_50k.json"))
     target = new_area(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), target, content, END_ID)
-    return token_files.with_checksums(token_files.read_token_files(spark, target))
+    return token_files.read_token_files(spark, target, checksums=True)
 
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,22 +78,26 @@ def write_token_files(docs: DataFrame, folder: str, content: bytes, end_id: int,
         ordered.mapInArrow(encode, COLUMNS)
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.row.index.stride", 1000)
+        # ``before`` counts within one file per task
+        .option("maxRecordsPerFile", 0)
         .orc(folder)
     )
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, checksums: bool = False) -> DataFrame:
     """The documents of ``write_token_files`` with ``start``, the number of ids in all documents before.
 
-    The starts of the files come from one row per file, added up in the order of their documents.
+    The starts of the files come from one row per file, added up in the order of their documents.  With
+    ``checksums``, ids are summed up as they are read (``with_checksums``), and only the sums go on.
     """
     rows = spark.read.schema(COLUMNS).orc(folder).withColumn("file", F.input_file_name())
     files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("tokens"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("file_start"))
-    return rows.join(starts, "file").select(
-        "doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids"
-    )
+    last = "ids"
+    if checksums:
+        rows, last = with_checksums(rows), "ids_crc32"
+    return rows.join(starts, "file").select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", last)
 
 
 def with_checksums(token_rows: DataFrame) -> DataFrame:

@@ -64,6 +64,13 @@ def test_token_files(spark, odd_docs, no_docs, json_vocabulary, scratch):
         sums[row["doc_id"]] = zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
     checked = token_files.with_checksums(token_files.read_token_files(spark, f"{scratch}/some"))
     assert {r["doc_id"]: r["ids_crc32"] for r in checked.collect()} == sums
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        token_files.write_token_files(odd_docs, f"{scratch}/small", json_vocabulary, 2, files=2)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    summed = token_files.read_token_files(spark, f"{scratch}/small", checksums=True)
+    assert sorted(summed.collect()) == sorted(checked.select("doc_id", "start", "n_tokens", "ids_crc32").collect())
     token_files.write_token_files(no_docs, f"{scratch}/none", json_vocabulary, 2, files=3)
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
