@@ -33,7 +33,7 @@ class Encoder:
     ENTRY = 200
     MAX_PAIRS = 1_000_000
 
-    def __init__(self, content: bytes, max_bytes: int = 50_000_000):
+    def __init__(self, content: bytes, max_bytes: int = 100_000_000):
         self.neighbours = vocabulary.neighbours_of(content)
         self.max_bytes = max_bytes
         self.encoded: dict[bytes, bytes] = {}
