@@ -21,7 +21,7 @@ SPACE, APOSTROPHE = 32, 39
 #: Letters that follow an apostrophe in a contraction.
 SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
 #: Bytes of text taken at once; a longer text is taken alone.
-SLICE = 1_000_000
+SLICE = 4_000_000
 
 
 @lru_cache(maxsize=1)
