@@ -7,21 +7,19 @@ words, so it is taken as a mixture: a word is toxic with a small probability, an
 What separates the classes is how much likelier a text is under this mixture, per distinct word; a
 logistic curve turns this into a score.
 
-Texts are read once, into lists of the texts that have each word.  Counts, ratios and scores come from
-joins with these lists, so the models may outgrow the memory of any one machine.
+Texts are read twice, to count their grams and to be scored; neither pass writes or shuffles them, unless
+the labels or the model are too large to be sent to every task.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +31,11 @@ START, END = "\x02", "\x03"
 ORDER = 4
 DISCOUNT = 0.95
 #: Share of the words of a toxic text that are toxic.
-TOXIC_SHARE = 0.01
-#: Words listed together, each counted once per text, and texts listed together at most.
-CHUNK_WORDS, CHUNK_TEXTS = 2_000_000, 32_000
+TOXIC_SHARE = 0.003
+#: Distinct words that a task remembers at a time.
+HELD_WORDS = 500_000
+#: The largest model that is sent to every task, in grams.
+HELD_GRAMS = 1_000_000
 #: Labelled documents of each class on which the logistic curve is fitted.
 CURVE_DOCS = 4_000
 
@@ -52,98 +52,44 @@ def grams_of(word: str) -> Iterator[str]:
         yield padded[max(0, i + 1 - ORDER) : i + 1]
 
 
-def list_words(docs: DataFrame) -> DataFrame:
-    """For chunks of texts, one row per ``word`` with the ``places`` in the chunk of the texts that have it.
+def words_of(text: str | None) -> set[str]:
+    """The distinct words of a text, in lower case."""
+    return set(WORD.findall((text or "").lower()))
 
-    One more row per chunk has no word, but the ``doc_ids`` of its texts and their ``hashes``.
-    """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        numbers, codes, sizes, ids, hashes = {}, [], [], [], []
-
-        def listed(id_type: pa.DataType) -> pa.RecordBatch:
-            found = np.array(codes, dtype=np.int64)
-            places = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)[np.argsort(found, kind="stable")]
-            ends = np.bincount(found, minlength=len(numbers)).cumsum()
-            offsets = np.concatenate([[0], ends, [len(found)]]).astype(np.int32)
-            none = [None] * len(numbers)
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([chunk] * (len(none) + 1), pa.int64()),
-                    pa.array([*numbers, None], pa.string()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(places)),
-                    pa.array([*none, ids], pa.list_(id_type)),
-                    pa.array([*none, hashes], pa.list_(pa.int64())),
-                ],
-                names=["chunk", "word", "places", "doc_ids", "hashes"],
-            )
-
-        for batch in batches:
-            for doc_id, code, text in zip(*(column.to_pylist() for column in batch.columns)):
-                words = set(WORD.findall((text or "").lower()))
-                codes += [numbers.setdefault(word, len(numbers)) for word in words]
-                sizes.append(len(words))
-                ids.append(doc_id)
-                hashes.append(code)
-                if len(codes) >= CHUNK_WORDS or len(sizes) >= CHUNK_TEXTS:
-                    yield listed(batch.schema.field(0).type)
-                    chunk += 1
-                    numbers, codes, sizes, ids, hashes = {}, [], [], [], []
-        if sizes:
-            yield listed(batch.schema.field(0).type)
-
-    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
-    schema = f"chunk long, word string, places array<short>, doc_ids array<{kind}>, hashes array<long>"
-    return staged(rows.mapInArrow(run, schema), "toxicity-words")
-
-
-def flat_places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all rows in one array, and how many each row has."""
-    places = table["places"].combine_chunks()
-    return np.asarray(places.flatten()).astype(np.int64), np.asarray(places.value_lengths()).astype(np.int64)
-
-
-def count_words(listed: DataFrame, known: DataFrame) -> DataFrame:
-    """Every ``word`` with an ``id``, and how many ``toxic`` and ``ordinary`` texts of ``known`` have it."""
-
-    def count(words: pa.Table, marks: pa.Table) -> pa.Table:
-        places, sizes = flat_places(words)
-        at, toxic = np.asarray(marks["place"]).astype(np.int64), np.asarray(marks["toxic"])
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        sums = []
-        for label in (1, 0):
-            marked = np.bincount(at[toxic == label], minlength=CHUNK_TEXTS)
-            sums.append(pa.array(np.bincount(row, weights=marked[places], minlength=len(sizes)).astype(np.int64)))
-        return pa.table([words["word"], *sums], names=["word", "toxic", "ordinary"])
-
-    texts = listed.where(F.col("word").isNull()).select("chunk", F.posexplode("doc_ids").alias("place", "doc_id"))
-    marks = texts.join(known, "doc_id").select(F.col("chunk").alias("marked"), "place", F.col("toxic").cast("int").alias("toxic"))
-    words = listed.where(F.col("word").isNotNull()).select("chunk", "word", "places")
-    counted = words.groupBy("chunk").cogroup(marks.groupBy("marked")).applyInArrow(count, "word string, toxic long, ordinary long")
-    summed = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    return staged(summed.withColumn("id", F.monotonically_increasing_id()), "toxicity-word-counts")
 
+def count_grams(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Every ``gram`` of all documents, and how often the ``toxic`` and ``ordinary`` texts of ``known`` have it.
 
-def word_grams(words: DataFrame) -> DataFrame:
-    """The grams of every word, by its ``id``, with how many ``times`` it has them and the word's counts."""
+    A word counts once per text.  A task adds its words up before it cuts them into grams, and emits
+    each gram once per ``HELD_WORDS`` distinct words, so what is shuffled are few rows without texts.
+    """
+    toxic_unit = 1 << 40  # both counts of a word in one number
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: dict[str, int] = {}
+
+        def counted() -> pa.RecordBatch:
+            grams: dict[str, int] = {}
+            for word, counts in words.items():
+                for gram in grams_of(word):
+                    grams[gram] = grams.get(gram, 0) + counts
+            words.clear()
+            both = [divmod(counts, toxic_unit) for counts in grams.values()]
+            columns = pa.array([*grams], pa.string()), *(pa.array([b[i] for b in both], pa.int64()) for i in (0, 1))
+            return pa.RecordBatch.from_arrays([*columns], names=["gram", "toxic", "ordinary"])
+
         for batch in batches:
-            grams = [Counter(grams_of(word.as_py())) for word in batch.column(0)]
-            row = pa.array(np.repeat(np.arange(len(grams)), [*map(len, grams)]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([g for counted in grams for g in counted], pa.string()),
-                    pa.array([n for counted in grams for n in counted.values()], pa.int64()),
-                    *(column.take(row) for column in batch.columns[1:]),
-                ],
-                names=["gram", "times", "id", "toxic", "ordinary"],
-            )
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                unit = 0 if label is None else toxic_unit if label else 1
+                for word in words_of(text.as_py()):
+                    words[word] = words.get(word, 0) + unit
+                if len(words) >= HELD_WORDS:
+                    yield counted()
+        yield counted()
 
-    rows = words.select("word", "id", "toxic", "ordinary")
-    return rows.mapInArrow(run, "gram string, times long, id long, toxic long, ordinary long")
+    marked = docs.select("doc_id", "text").join(known, "doc_id", "left").select("text", F.col("toxic").cast("int"))
+    counts = marked.mapInArrow(run, "gram string, toxic long, ordinary long")
+    return staged(counts.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary"))), "toxicity-gram-counts")
 
 
 def head() -> Column:
@@ -192,43 +138,72 @@ def gram_ratios(grams: DataFrame) -> DataFrame:
         seen = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * F.col("shared")
         return F.when(F.col(f"{c}_total") > 0, seen / F.col(f"{c}_total")).otherwise(F.col("shared"))
 
-    return joined.select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"))
+    ratios = joined.select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"))
+    return staged(ratios.where("ratio != 0"), "toxicity-gram-ratios")
 
 
-def word_ratios(words: DataFrame) -> DataFrame:
-    """``word`` and ``value``, its log-likelihood ratio of the mixture to ordinary."""
-    pairs = word_grams(words)
-    grams = staged(
-        pairs.groupBy("gram").agg(*(F.sum(F.col("times") * F.col(c)).alias(c) for c in ("toxic", "ordinary"))), "toxicity-gram-counts"
-    )
-    summed = pairs.join(gram_ratios(grams), "gram").groupBy("id").agg(F.sum(F.col("times") * F.col("ratio")).alias("toxic"))
-    value = F.log(1 - TOXIC_SHARE + TOXIC_SHARE * F.exp(F.least("toxic", F.lit(50.0))))
-    return staged(words.select("id", "word").join(summed, "id").select("word", value.alias("value")), "toxicity-word-ratios")
+def word_value(ratio: float) -> float:
+    """Log-likelihood ratio of the mixture to ordinary, for a word with this ratio of toxic to ordinary."""
+    return math.log(1 - TOXIC_SHARE + TOXIC_SHARE * math.exp(min(ratio, 50.0)))
 
 
-def text_ratios(listed: DataFrame, values: DataFrame) -> DataFrame:
+def text_ratios(docs: DataFrame, ratios: DataFrame, held: int = HELD_GRAMS) -> DataFrame:
     """``doc_id``, ``hash`` and ``ratio`` of every text.
 
     The ratio is the root of the mean value of its distinct words; 0 without words or if the mean is
     negative.  The root keeps texts with very many toxic words from stretching the scale for all others.
+    Up to ``held`` grams are sent to all tasks, which rate their texts in one pass.  More are joined with
+    the words of all texts, which gives the same ratios.
     """
-    kind = listed.schema["doc_ids"].dataType.elementType.simpleString()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    if ratios.count() > held:
+        return staged(joined_text_ratios(rows, ratios), "toxicity-ratios")
+    table = ratios.toArrow()
+    grams, numbers = table["gram"].to_pylist(), np.asarray(table["ratio"], dtype=np.float64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = dict(zip(grams, numbers.tolist()))
+        values: dict[str, float] = {}
+        for batch in batches:
+            found = []
+            for text in batch.column(2):
+                words = words_of(text.as_py())
+                for word in words:
+                    if word not in values:
+                        values[word] = word_value(math.fsum(known.get(gram, 0.0) for gram in grams_of(word)))
+                mean = math.fsum(map(values.__getitem__, words)) / max(len(words), 1)
+                found.append(round(math.sqrt(max(mean, 0.0)), 9))
+                if len(values) >= HELD_WORDS:
+                    values.clear()
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["doc_id", "hash", "ratio"])
 
-    def rate(table: pa.Table) -> pa.Table:
-        words = table.filter(pc.is_valid(table["value"]))
-        texts = table.filter(pc.is_null(table["value"])).combine_chunks()
-        ids, hashes = (texts[c].combine_chunks().flatten() for c in ("doc_ids", "hashes"))
-        places, sizes = flat_places(words)
-        sums = np.bincount(places, weights=np.repeat(np.asarray(words["value"]), sizes), minlength=len(ids))
-        mean = sums / np.maximum(np.bincount(places, minlength=len(ids)), 1)
-        # the last digits of a sum depend on the order of its rows
-        return pa.table([ids, hashes, pa.array(np.sqrt(np.maximum(mean, 0)).round(9))], names=["doc_id", "hash", "ratio"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return staged(rows.mapInArrow(run, f"doc_id {kind}, hash long, ratio double"), "toxicity-ratios")
+
+
+def joined_text_ratios(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    """What ``text_ratios`` returns, for models that may outgrow the memory of any one machine."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pa.array([[*words_of(text.as_py())] for text in batch.column(2)], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), words], names=["doc_id", "hash", "words"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [(word, gram) for word in batch.column(0).to_pylist() for gram in grams_of(word)]
+            yield pa.RecordBatch.from_pylist([{"word": w, "gram": g} for w, g in pairs], pa.schema([("word", pa.string()), ("gram", pa.string())]))
 
-    words = listed.where(F.col("word").isNotNull()).join(values, "word")
-    texts = listed.where(F.col("word").isNull()).withColumn("value", F.lit(None).cast("double"))
-    columns = "chunk", "places", "doc_ids", "hashes", "value"
-    rated = words.select(*columns).unionAll(texts.select(*columns)).groupBy("chunk").applyInArrow(rate, f"doc_id {kind}, hash long, ratio double")
-    return staged(rated, "toxicity-ratios")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    listed = rows.mapInArrow(split, f"doc_id {kind}, hash long, words array<string>")
+    listed = staged(listed.withColumn("row", F.monotonically_increasing_id()), "toxicity-words")
+    single = listed.select("row", F.explode("words").alias("word"))
+    summed = single.select("word").distinct().mapInArrow(cut, "word string, gram string").join(ratios, "gram", "left").groupBy("word")
+    total = F.least(F.coalesce(F.sum("ratio"), F.lit(0.0)), F.lit(50.0))
+    values = summed.agg(F.log(1 - TOXIC_SHARE + TOXIC_SHARE * F.exp(total)).alias("value"))
+    means = single.join(values, "word").groupBy("row").agg(F.avg("value").alias("mean"))
+    ratio = F.sqrt(F.greatest(F.coalesce("mean", F.lit(0.0)), F.lit(0.0)))
+    return listed.join(means, "row", "left").select("doc_id", "hash", F.round(ratio, 9).alias("ratio"))
 
 
 def fit_curve(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -256,8 +231,7 @@ def score_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is fitted.  ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are passed over.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    listed = list_words(docs)
-    rated = text_ratios(listed, word_ratios(count_words(listed, known)))
+    rated = text_ratios(docs, gram_ratios(count_grams(docs, known)))
     labelled = rated.join(known, "doc_id").select("ratio", "toxic", "doc_id")
     order = F.xxhash64("doc_id"), F.col("doc_id")
     curve = [r for label in (0, 1) for r in labelled.where(F.col("toxic") == label).orderBy(*order).limit(CURVE_DOCS).collect()]

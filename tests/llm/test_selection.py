@@ -139,7 +139,8 @@ def test_toxicity_learns_shorter_grams_from_all_documents(spark):
     texts = ["abcab bcd", "abd", "cab dab", "bcab xabc", "yabc zbca", "qab"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     known = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
-    got = {r["word"]: r["value"] for r in toxicity.word_ratios(toxicity.count_words(toxicity.list_words(docs), known)).collect()}
+    ratios = toxicity.gram_ratios(toxicity.count_grams(docs, known))
+    got = {r["gram"]: r["ratio"] for r in ratios.collect()}
 
     grams = {label: Counter(g for i in ids for w in texts[i].split() for g in toxicity.grams_of(w)) for label, ids in ((1, [0]), (0, [1, 2]))}
     seen = {g for text in texts for w in text.split() for g in toxicity.grams_of(w)}
@@ -156,10 +157,17 @@ def test_toxicity_learns_shorter_grams_from_all_documents(spark):
         lower = shared(gram[1:]) if len(gram) > 1 else 1 / (1 + sum(len(g) == 1 for g in before))
         return estimate({g: len(c) for g, c in before.items()}, gram, lower)
 
-    assert set(got) == {w for text in texts for w in text.split()}
-    for word, value in got.items():
-        ratio = sum(np.log(estimate(grams[1], g, shared(g[1:])) / estimate(grams[0], g, shared(g[1:]))) for g in toxicity.grams_of(word))
-        assert value == pytest.approx(np.log(0.99 + 0.01 * np.exp(ratio)))
+    want = {g: np.log(estimate(grams[1], g, shared(g[1:])) / estimate(grams[0], g, shared(g[1:]))) for g in seen}
+    assert set(got) <= seen and len(got) > 10
+    for gram, ratio in want.items():
+        assert got.get(gram, 0) == pytest.approx(ratio)
+
+    share = toxicity.TOXIC_SHARE
+    values = {w: np.log(1 - share + share * np.exp(sum(want[g] for g in toxicity.grams_of(w)))) for text in texts for w in text.split()}
+    for held in (1000, 0):  # a model sent to all tasks, and one that is joined with the words
+        rated = {r["doc_id"]: r["ratio"] for r in toxicity.text_ratios(docs, ratios, held).collect()}
+        for i, text in enumerate(texts):
+            assert rated[i] == pytest.approx(max(0, np.mean([values[w] for w in text.split()])) ** 0.5, abs=1e-8)
 
 
 @pytest.mark.parametrize("unit", [True, False])
