@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
@@ -64,14 +64,34 @@ def sure_to_share(size):
     return (size + 9) // 10
 
 
+def repeats_beyond(values: np.ndarray, most: int) -> np.ndarray:
+    """Marks those places whose value has stood at ``most`` or more places before."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(values) else order
+    before = np.arange(len(values)) - np.repeat(begins, np.diff(np.append(begins, len(values))))
+    marks = np.zeros(len(values), dtype=bool)
+    marks[order] = before >= most
+    return marks
+
+
+def lists_of(values: np.ndarray, owner: np.ndarray, count: int) -> pa.ListArray:
+    """One list of values for each of ``count`` owners."""
+    offsets = np.concatenate([[0], np.bincount(owner, minlength=count).cumsum()]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``whole`` (digest of the set), ``grp`` (of size and prefix) and ``prefix``.
+    """``doc_id``, ``n_shingles``, ``whole`` (digest of the set), ``grp`` (of size and prefix), ``prefix`` and ``often``.
 
-    ``prefix`` is left empty where the same task has already given that of the same group.
+    Both lists are left empty where the same task has already given those of the same group.  Elements
+    that a task has put into the ``prefix`` of more than ``FREQUENT`` groups are sure to be frequent, and go
+    to ``often`` from then on.  So an element that most texts share is counted from a few rows per task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        known = np.empty(0, np.uint64)
         for batch in batches:
             sizes, wholes, groups, prefixes = [], [], [], []
             for text in batch.column(1):
@@ -83,23 +103,28 @@ def sketches(docs: DataFrame) -> DataFrame:
                 wholes.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 groups.append(group)
                 prefixes.append(prefix[:0] if group in seen else prefix)
-                if len(seen) > 500_000:
-                    seen.clear()
                 seen.add(group)
-            offsets = np.concatenate([[0], np.cumsum([*map(len, prefixes)])]).astype(np.int32)
-            values = np.concatenate([np.empty(0, np.uint64), *prefixes]).view(np.int64)
+            values = np.concatenate([np.empty(0, np.uint64), *prefixes])
+            owner = np.repeat(np.arange(len(sizes)), [*map(len, prefixes)])
+            beyond = repeats_beyond(values, FREQUENT + 1)
+            often = beyond | np.isin(values, known)
+            known = np.union1d(known, values[beyond])
+            if len(seen) > 500_000 or len(known) > 1_000_000:
+                # together, as the rows that make an element frequent must be of different groups
+                seen.clear()
+                known = known[:0]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(wholes, pa.binary()),
                     pa.array(groups, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                    *(lists_of(values[marks], owner[marks], len(sizes)) for marks in (~often, often)),
                 ],
-                names=["doc_id", "n_shingles", "whole", "grp", "prefix"],
+                names=["doc_id", "n_shingles", "whole", "grp", "prefix", "often"],
             )
 
-    columns = "doc_id long, n_shingles long, whole binary, grp long, prefix array<long>"
+    columns = "doc_id long, n_shingles long, whole binary, grp long, prefix array<long>, often array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, columns)
 
 
@@ -114,10 +139,12 @@ def candidate_groups(sketched: DataFrame) -> DataFrame:
       elements, less the frequent ones that either side may have in common.
     - Frequent elements, among the sets that keep them, only tie each group to the smallest one.
     """
-    elements = sketched.where(F.size("prefix") > 0).select("grp", F.col("n_shingles").alias("n"), F.explode("prefix").alias("e"))
-    shared = elements.groupBy("e").agg(F.count(F.lit(1)).alias("docs"), F.min("grp").alias("low"), F.max("grp").alias("high"))
-    shared = shared.where(F.col("low") < F.col("high")).select("e", (F.col("docs") > FREQUENT).alias("frequent"))
-    hits = staged(elements.join(shared, "e"), "shared-elements")
+    counted, sure = (sketched.select("grp", F.col("n_shingles").alias("n"), F.explode(c).alias("e")) for c in ("prefix", "often"))
+    same = Window.partitionBy("e")
+    counted = counted.select(
+        "*", (F.count(F.lit(1)).over(same) > FREQUENT).alias("frequent"), (F.min("grp").over(same) < F.max("grp").over(same)).alias("shared")
+    )
+    hits = staged(counted.where("shared").drop("shared").unionByName(sure.withColumn("frequent", F.lit(True))), "shared-elements")
     frequent = hits.where("frequent").groupBy("grp").agg(F.count(F.lit(1)).alias("f"))
 
     # the smallest set that this one can link with is sure to share the fewest

@@ -54,7 +54,9 @@ def test_shared_passage_and_large_group(spark):
     rows = [(i, passage + " " + " ".join(f"w{i}x{j}" for j in range(80 if i % 2 else 5))) for i in range(60)]
     rows += [(100 + i, " ".join(f"c{max(j, 2 * i) if j < 2 * i else j}" for j in range(200))) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert found(docs) == by_brute_force(docs.collect())
+    want = by_brute_force(docs.collect())
+    assert found(docs) == want
+    assert found(docs.coalesce(1)) == want  # one task that learns which elements are frequent
 
 
 def test_no_documents(no_docs):
