@@ -30,6 +30,8 @@ SIMILARITY = 80
 FREQUENT = 8
 #: Shingles that one comparing task holds; larger sets of candidates are compared block by block.
 BLOCK = 2_000_000
+#: Ids of candidates that are sent to every task at most, 16 MB.
+SENT_IDS = 2_000_000
 
 _FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64
@@ -239,6 +241,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     placed = staged(placed.select("set_id", "part", "own", other), "candidate-sets")
     texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").where("text is not null")
+    wanted = placed.select("set_id").distinct()
+    if wanted.count() <= SENT_IDS:
+        # other texts need not be shuffled; with more candidates, the join below sorts this out alone
+        texts = texts.join(F.broadcast(wanted), "set_id", "left_semi")
     compared = (
         placed.join(texts, "set_id")
         .select("set_id", "text", "part", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
