@@ -36,6 +36,8 @@ TOXIC_SHARE = 0.003
 HELD_WORDS = 500_000
 #: The largest model that is sent to every task, in grams.
 HELD_GRAMS = 1_000_000
+#: Labels that are sent to every task at most.
+SENT_LABELS = 2_000_000
 #: Labelled documents of each class on which the logistic curve is fitted.
 CURVE_DOCS = 4_000
 
@@ -87,6 +89,8 @@ def count_grams(docs: DataFrame, known: DataFrame) -> DataFrame:
                     yield counted()
         yield counted()
 
+    if known.count() <= SENT_LABELS:
+        known = F.broadcast(known)  # with more labels, the texts are shuffled once
     marked = docs.select("doc_id", "text").join(known, "doc_id", "left").select("text", F.col("toxic").cast("int"))
     counts = marked.mapInArrow(run, "gram string, toxic long, ordinary long")
     return staged(counts.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary"))), "toxicity-gram-counts")
