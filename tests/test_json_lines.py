@@ -2,8 +2,11 @@
 
 import json
 import os
+import random
+from pathlib import Path
 
 import rows
+from daybook import session
 from daybook.operators import runs as run_ops
 from daybook.plans import importing
 from daybook.sources.json_lines import read_json_lines, write_json_lines
@@ -55,3 +58,21 @@ def test_files_hold_what_the_table_holds(spark, data_root, scratch):
     plain = importing.import_history(Tables.in_folder(spark, folder, write_root=f"{scratch}/table"))
     summary = importing.import_history(t, lines=f"{scratch}/landed").summary
     assert sorted(summary.collect()) == sorted(plain.summary.collect())
+
+
+def test_an_import_writes_little_more_than_its_messages(spark, scratch):
+    rng = random.Random(4)
+    # made-up messages of random digits, which do not compress to less than half
+    lines = [json.dumps({**GOOD, "id": i, "source_seq": i, "message": f"{rng.getrandbits(2000):x}"}) + "\n" for i in range(1, 4001)]
+    land(f"{scratch}/landed", {1: lines})
+    rows.runs(spark, (1,)).write.parquet(f"{scratch}/in/import_runs.parquet")
+    session.prepare(spark)
+    t = Tables.in_folder(spark, f"{scratch}/in", write_root=f"{scratch}/out")
+
+    def written():
+        return sum(f.stat().st_size for root in (session.shared_root(spark), t.write_root) for f in Path(root).rglob("*.parquet"))
+
+    before = written()
+    assert importing.import_history(t, lines=f"{scratch}/landed").summary.first()["new_count"] == 4000
+    # the outcomes and the stored messages
+    assert written() - before < 1.5 * sum(map(len, lines))
