@@ -19,6 +19,8 @@ CYCLE = 1000
 BLOCK = 16
 #: Parts in which the documents of a source are numbered, so that no task gets a whole source.
 PARTS = 512
+#: Documents in a range of the mixed order at least, so that few documents do not make many small files.
+LEAST_IN_RANGE = 1000
 
 
 def share_slots(sources: DataFrame, cycle: int = CYCLE) -> DataFrame:
@@ -92,7 +94,7 @@ def mixed_positions(docs: DataFrame, weights: dict[str, float] | None = None) ->
     A missing source is a source of its own.
     """
     rows = docs.select("doc_id", "source").withColumn("_hash", F.xxhash64("doc_id"))
-    rows = staged(rows.withColumn("_part", F.shiftrightunsigned("_hash", 55).cast("int")), "mix-rows")
+    rows = staged(rows.withColumn("_part", _part_of(F.col("_hash"))), "mix-rows")
     parts = staged(rows.groupBy("source", "_part").agg(F.count(F.lit(1)).alias("n")), "mix-parts")
     earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(
@@ -122,20 +124,51 @@ def mixed_positions(docs: DataFrame, weights: dict[str, float] | None = None) ->
     return blocks.join(turns, same).select("doc_id", "source", "block", slot.cast("long").alias("slot"), "position")
 
 
+def _hash_order() -> Column:
+    """What the documents of a source are ordered by; ``_part`` comes first, as it has the hash without its sign."""
+    return F.struct(_part_of(F.xxhash64("doc_id")), F.xxhash64("doc_id"), "doc_id")
+
+
+def _part_of(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 55).cast("int")
+
+
 def placed_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """The rows of ``docs`` in mixed order with two more columns, their ``slot`` and ``position``.
 
     Partitions follow one another and each is sorted.  If ``docs`` has such names, underscores are added
     to the new ones.  Rows that repeat a ``doc_id`` share one place, that of the smallest of their sources.
+
+    The rows themselves are shuffled once.  Slots are cut into ranges, one for each partition.  As a source's
+    documents are placed in the order of their hash, the first of them in each range tell every row its range,
+    where it meets its place.
     """
-    one_each = docs.groupBy("doc_id").agg(F.min("source").alias("source"))
-    key, slot, position = (free_name(docs, n) for n in ("_id", "slot", "position"))
-    places = staged(
-        mixed_positions(one_each, weights).select(F.col("doc_id").alias(key), F.col("slot").alias(slot), F.col("position").alias(position)),
-        "mix-places",
-    )
-    placed = docs.join(places, F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
-    return placed.repartitionByRange(slot, position).sortWithinPartitions(slot, position)
+    several = (F.min("source") != F.max("source")) | F.count("source").between(1, F.count(F.lit(1)) - 1)
+    one_each = staged(docs.groupBy("doc_id").agg(F.min("source").alias("source"), several.alias("several")), "mix-sources")
+    places = staged(mixed_positions(one_each.drop("several"), weights).drop("block"), "mix-places")
+
+    most = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(1, min(most, places.count() // LEAST_IN_RANGE))
+    cuts = []
+    if ranges > 1:
+        cuts = places.agg(F.percentile_approx("slot", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0]
+    before = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col("slot"))
+    places = places.withColumn("range", F.size(before))
+    firsts = places.groupBy("source", "range").agg(F.min(_hash_order()).alias("first"))
+    firsts = firsts.groupBy(F.col("source").alias("_s")).agg(F.array_sort(F.collect_list(F.struct("range", "first"))).alias("firsts"))
+    firsts = staged(firsts, "mix-ranges")
+    moved = staged(one_each.where("several").select(F.col("doc_id").alias("_id"), F.col("source").alias("_least")), "mix-moved")
+
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    rows = rows.join(moved, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("source", F.coalesce("_least", "source"))
+    begun = F.filter("firsts", lambda x: x["first"] <= _hash_order())
+    rows = rows.join(firsts, F.col("source").eqNullSafe(F.col("_s"))).select("doc_id", F.element_at(begun, -1)["range"].alias("range"), "row")
+    dealt = rows.unionByName(places.select("doc_id", "range", F.struct("slot", "position").alias("place")), allowMissingColumns=True)
+    same = Window.partitionBy("range", "doc_id")
+    met = dealt.repartitionById(ranges, F.col("range")).withColumn("place", F.max("place").over(same)).where("row is not null")
+    slot, position = (free_name(docs, n) for n in ("slot", "position"))
+    placed = met.select("row.*", F.col("place.slot").alias(slot), F.col("place.position").alias(position))
+    return placed.sortWithinPartitions(slot, position)
 
 
 def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

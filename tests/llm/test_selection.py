@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import licences, mixing, nearest_vectors, quality, sharding, toxicity
 
@@ -111,6 +112,27 @@ def test_mixing_stays_within_a_block_of_the_targets(spark, odd_docs, no_docs):
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_mixing_shuffles_rows_once_however_many_they_are(spark, tmp_path):
+    rows = [(i % 19_000, f"text {i}", "abc"[i % 7 % 3] if i % 11 else None) for i in range(20_000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    # the places of these documents are too large to be sent to every task, as those of a large corpus are
+    spark.conf.set(limit, "40000")
+    try:
+        placed = mixing.placed_documents(docs)
+        assert placed._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+        got = placed.collect()
+    finally:
+        spark.conf.set(limit, usual)
+    order = [(r["slot"], r["position"]) for r in got]
+    assert order == sorted(order) and sorted((r["doc_id"], r["text"], r["source"] or "") for r in got) == sorted((i, t, s or "") for i, t, s in rows)
+    least = docs.groupBy("doc_id").agg(F.min("source").alias("source"))
+    want = {r["doc_id"]: (r["slot"], r["position"]) for r in mixing.mixed_positions(least).collect()}
+    assert all(want[r["doc_id"]] == (r["slot"], r["position"]) for r in got)
+
+
 def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):
     # invented prose in which one documents in five carries invented insults
     rng = random.Random(2)
