import_json_lines: read and parse landed lines once

Symptom: Importing landed lines read every line three times and parsed it many times over.
Evidence: On the large input, sorting lines into new, known and rejected took 270 of 324 CPU seconds; 8.60 million rows and 1255 MB were read. Filters on parsed fields ran the parser again for each condition.
Fix: One window over the rows of each message key finds the first accepted one, beside one lookup of the known keys; no row is filtered before. Unreadable lines go along and are marked at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2855 -> 1067 s, shuffle 4.61 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 14.68 -> 6.34 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 358 -> 185 MB; at 6 GB of input CPU 10931 -> 4248 s, shuffle 28.01 -> 27.50 GB, spill 0.00 -> 0.00 GB, read 88.29 -> 38.56 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 792 -> 792 MB; with hot keys, at 1 GB of input CPU 2094 -> 1030 s, shuffle 4.58 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 14.73 -> 6.43 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -25,8 +25,7 @@ OUTCOME_ORDER = (NEW, EXISTING, SKIPPED, ERROR)
 # Which of several rows landed at one source position is taken: the smallest in these columns, which are
 # all that a stored message is made from.
 CONTENT_ORDER = (
-    "message", "date", "sender_id", "media_class", "reply_to_msg_id",
-    "sender.first_name", "sender.last_name", "sender.title", "sender.username",
+    "message", "date", "sender_id", "media_class", "reply_to_msg_id", "sender",
 )
 
 
@@ -81,13 +80,14 @@ def listed_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
 def judge(raw: DataFrame) -> DataFrame:
     """Landed rows with their message key, whether they carry content (``_content``), and the reject reason of those that do.
 
-    A row with content and no reject reason is accepted, whatever is stored.
+    A row with content and no reject reason is accepted, whatever is stored.  Rows that have their message key
+    already keep it, and with it any arrangement by key.
     """
     content = content_condition()
+    keys = {} if set(MESSAGE_KEY) <= set(raw.columns) else dict(zip(MESSAGE_KEY, ("chat_id", "id")))
     return raw.select(
         "*",
-        F.coalesce("chat_id", F.lit(0).cast("long")).alias("source_chat_id"),
-        F.coalesce("id", F.lit(0).cast("long")).alias("source_message_id"),
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(key) for key, c in keys.items()],
         F.when(content, timestamps.reject_reason(F.col("id"), F.col("date"))).alias("reject_reason"),
         content.alias("_content"),
     )
@@ -99,48 +99,44 @@ def classify_import(raw: DataFrame, known: DataFrame, buckets: int | None = None
     ``known`` holds the message keys that are not to be stored again; repeated keys do no harm.  If it is
     bucketed by key, ``buckets`` deals the landed keys out likewise, and only they are shuffled.
 
-    An aggregate finds the smallest (run_seq, source_seq) per key among the accepted rows; it combines
-    map-side, so a key repeated across many runs never piles up before the shuffle.  One left join
-    then tells every row the first position of its key, unless the key is known.  Rows that
-    share the first position are put in order by their content, and the first of them is ``new``;
-    nothing depends on how rows happen to be partitioned or read.
+    Rows are dealt out by key once.  In each key's rows the accepted one with the smallest (run_seq, source_seq) comes
+    first, and of several at that position the first by content, so nothing depends on how rows happen to be
+    partitioned or read.  It is ``new`` unless its key is known.  No row is filtered on the way, as a filter on
+    fields that are parsed from text would parse them again.
     """
-    judged = judge(raw)
-    position = F.struct("run_seq", "source_seq")
-    accepted = judged.where(F.col("_content") & F.col("reject_reason").isNull())
-    keyed = accepted.select(*MESSAGE_KEY, position.alias("_at"))
+    judged = judge(raw).withColumn("_accepted", F.col("_content") & F.col("reject_reason").isNull())
     if buckets:
-        keyed = keyed.repartition(buckets, *MESSAGE_KEY)
-    firsts = keyed.groupBy(*MESSAGE_KEY).agg(F.min("_at").alias("_first"))
-    unknown = firsts.join(known.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-    is_first = F.col("_content") & F.col("reject_reason").isNull() & (position == F.col("_first"))
-    joined = judged.join(unknown, MESSAGE_KEY, "left").withColumn("_is_first", F.coalesce(is_first, F.lit(False)))
-    tied = Window.partitionBy("run_seq", "source_seq", *MESSAGE_KEY, "_is_first").orderBy(*CONTENT_ORDER)
-    out = joined.withColumn("_tie", F.row_number().over(tied))
+        judged = judged.repartition(buckets, *MESSAGE_KEY)
+    same_key = Window.partitionBy(*MESSAGE_KEY).orderBy(F.desc("_accepted"), "run_seq", "source_seq", *CONTENT_ORDER)
+    placed = judged.withColumn("_place", F.row_number().over(same_key)).alias("landed")
+    stored = [F.col(key) == F.col(f"landed.{key}").outer() for key in MESSAGE_KEY]
+    out = placed.withColumn("_known", known.where(stored[0] & stored[1]).exists())
     outcome = (
         F.when(~F.col("_content"), F.lit(SKIPPED))
         .when(F.col("reject_reason").isNotNull(), F.lit(ERROR))
-        .when(F.col("_is_first") & (F.col("_tie") == 1), F.lit(NEW))
+        .when((F.col("_place") == 1) & ~F.col("_known"), F.lit(NEW))
         .otherwise(F.lit(EXISTING))
     )
-    accepted_now = F.col("_content") & F.col("reject_reason").isNull()
     return out.select(
-        *raw.columns,
-        "source_chat_id",
-        "source_message_id",
+        *[c for c in raw.columns if c not in MESSAGE_KEY],
+        *MESSAGE_KEY,
         outcome.alias("outcome"),
         "reject_reason",
-        F.when(accepted_now, timestamps.parse_aware(F.col("date"))).alias("sent_at"),
+        F.when(F.col("_accepted"), timestamps.parse_aware(F.col("date"))).alias("sent_at"),
         profiles.display_name(F.col("sender")).alias("sender_display_name"),
         profiles.attachment_type(F.col("media_class")).alias("attachment_type"),
     )
 
 
-def unreadable_outcomes(rows: DataFrame, line: str) -> DataFrame:
-    """Landed lines that hold no record, as errors; the line itself takes the place of the message."""
-    return rows.select(*[F.col(line).alias(c) if c == "message" else c for c in rows.columns if c != line]).select(
-        "*", F.lit(ERROR).alias("outcome"), F.lit(UNREADABLE).alias("reject_reason")
-    )
+def unreadable_outcomes(classified: DataFrame, line: str) -> DataFrame:
+    """Classified rows, with those that hold no record but a ``line`` as errors without an id or a key.
+
+    The line itself takes the place of the message.
+    """
+    instead = {"message": F.col(line), "outcome": F.lit(ERROR), "reject_reason": F.lit(UNREADABLE)}
+    instead |= {key: F.lit(None) for key in ("id", *MESSAGE_KEY)}
+    broken = F.col(line).isNotNull()
+    return classified.withColumns({c: F.when(broken, value).otherwise(F.col(c)) for c, value in instead.items()}).drop(line)
 
 
 def new_messages(classified: DataFrame) -> DataFrame:

@@ -96,12 +96,14 @@ def store_new_messages(tables: Tables, label: str, lines: str | None = None) ->
     staging = os.path.join(tables.target("import_staging"), label)
     if not finished(staging):
         landed = read_json_lines(tables.spark, lines) if lines else tables.raw_messages()
-        raw = ingest.listed_rows(landed, tables.import_runs())
-        records = raw.where(F.col(UNREADABLE_LINE).isNull()).drop(UNREADABLE_LINE) if lines else raw
-        outcomes = ingest.classify_import(records, tables.known_keys(), tables.key_buckets())
+        rows = ingest.listed_rows(landed, tables.import_runs())
         if lines:
-            broken = ingest.unreadable_outcomes(raw.where(F.col(UNREADABLE_LINE).isNotNull()), UNREADABLE_LINE)
-            outcomes = outcomes.unionByName(broken, allowMissingColumns=True)
+            # unreadable lines have no key; numbered by where they were read, they don't all meet in one task
+            place = -1 - F.spark_partition_id()
+            rows = rows.withColumn("id", F.when(F.col(UNREADABLE_LINE).isNotNull(), place).otherwise(F.col("id")))
+        outcomes = ingest.classify_import(rows, tables.known_keys(), tables.key_buckets())
+        if lines:
+            outcomes = ingest.unreadable_outcomes(outcomes, UNREADABLE_LINE)
         outcomes.write.mode("overwrite").parquet(staging)
     outcomes = tables.spark.read.parquet(staging)
     return outcomes, append_messages(tables, outcomes, label)

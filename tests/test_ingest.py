@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import profiles, timestamps
 from daybook.operators import ingest, runs as run_ops
+from daybook.sources import schemas
 from rows import messages, raw, runs, utc
 
 T = "2026-07-12T12:00:00+00:00"
@@ -177,3 +178,23 @@ def test_a_hot_key_gets_exactly_one_new_row(spark):
     winner = hot.where("outcome = 'new'").first()
     assert (winner.run_seq, winner.source_seq) == (1, 1019)
     assert c.where("source_message_id >= 100 and outcome = 'new'").count() == 20
+
+
+def test_repeated_rows_and_rows_without_ids(spark):
+    records = [
+        {"id": None, "date": T, "message": "no id"},
+        {"id": None, "date": T, "message": "no id"},
+        {"id": 5, "date": T, "message": "b", "source_seq": 7},
+        {"id": 5, "date": T, "message": "a", "source_seq": 7},
+        {"id": 5, "date": T, "message": None, "source_seq": 7},
+        {"id": 6, "date": T, "message": "x", "chat_id": None},
+        {"id": 6, "date": T, "message": "x", "chat_id": None},
+        {"id": 7, "date": T, "message": "x"},
+    ]
+    known = spark.createDataFrame([(-100123, 7), (-100123, 7), (None, 6), (0, None)], schemas.MESSAGE_KEYS)
+    found = ingest.classify_import(raw(spark, records), known)
+    assert sorted((r.source_chat_id, r.source_message_id, str(r.message), r.outcome) for r in found.collect()) == [
+        (-100123, 0, "no id", "error"), (-100123, 0, "no id", "error"),
+        (-100123, 5, "None", "skipped"), (-100123, 5, "a", "new"), (-100123, 5, "b", "existing"),
+        (-100123, 7, "x", "existing"), (0, 6, "x", "existing"), (0, 6, "x", "new"),
+    ]

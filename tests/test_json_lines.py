@@ -7,10 +7,12 @@ from pathlib import Path
 
 import rows
 from daybook import session
+from daybook.operators import ingest
 from daybook.operators import runs as run_ops
 from daybook.plans import importing
 from daybook.sources.json_lines import read_json_lines, write_json_lines
 from daybook.sources.tables import Tables
+from test_plans import plan_of
 
 GOOD = {"chat_id": -7, "id": 1, "date": "2026-07-12T09:00:00Z", "message": "line\nbreak   🙂 \"q\"", "source_seq": 1, "run_seq": 99, "unknown": [1]}
 BROKEN = ['{"chat_id": -7, "id": 2, "mess', "[1, 2]", "null", '{"id": "seven"}', '{"id": 3} {"id": 4}x', "�"]
@@ -76,3 +78,17 @@ def test_an_import_writes_little_more_than_its_messages(spark, scratch):
     assert importing.import_history(t, lines=f"{scratch}/landed").summary.first()["new_count"] == 4000
     # the outcomes and the stored messages
     assert written() - before < 1.5 * sum(map(len, lines))
+
+
+def test_lines_are_read_and_parsed_once(spark, scratch):
+    land(f"{scratch}/landed", {1: [json.dumps(GOOD) + "\n", BROKEN[0] + "\n"]})
+    known = Tables(spark).known_keys()
+    found = ingest.classify_import(read_json_lines(spark, f"{scratch}/landed"), known)
+    found = ingest.unreadable_outcomes(found, "unreadable_line")
+    plan = plan_of(found)
+    # each step is listed in the tree and again with its details
+    assert plan.split("\n\n")[0].count("Scan text") == 1
+    assert not any("from_json" in line for line in plan.splitlines() if line.startswith("Condition"))
+    assert {(r.outcome, r.reject_reason, r.id, r.source_message_id, r.message) for r in found.collect()} == {
+        ("new", None, 1, 1, GOOD["message"]), ("error", "unreadable_line", None, None, BROKEN[0]),
+    }
