@@ -6,6 +6,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from daybook import jobs
+from daybook.operators import days as day_ops
 from daybook.plans import importing
 from daybook.sources import schemas
 from daybook.sources.tables import Tables
@@ -110,3 +112,10 @@ def test_replayed_import_keeps_one_quarantine_copy_and_one_state_per_step(spark,
     assert importing.read_quarantine(t).count() == rejects
     assert second.ledger.count() == states
     assert second.ledger.groupBy("run_id", "state_seq").count().where("count > 1").count() == 0
+
+
+def test_refresh_caps_each_day_once(spark, data_root, monkeypatch):
+    calls, capped = [], day_ops.capped_messages
+    monkeypatch.setattr(day_ops, "capped_messages", lambda *a, **b: calls.append(1) or capped(*a, **b))
+    assert jobs.refresh_digests_after_import(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert len(calls) == 1
