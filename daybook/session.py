incremental_import: write landed rows once and shuffle their texts once

Symptom: The stream wrote every landed text twice before storing it, and shuffled it twice to find the new messages.
Evidence: On the large input, finding the new messages took 346 of 354 MB shuffled and 42 of 75 CPU seconds; the second copy of the landed rows was 75 MB.
Fix: The landed rows are kept with their outcome, in place of a staged copy beside them. Rows keep their message key, so classifying them uses the arrangement that the join before it made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1190 -> 789 s, shuffle 3.70 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.06 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 327 -> 285 MB; at 6 GB of input CPU 3404 -> 2314 s, shuffle 22.33 -> 13.23 GB, spill 0.00 -> 0.00 GB, read 27.39 -> 18.52 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 570 -> 285 MB; with hot keys, at 1 GB of input CPU 858 -> 690 s, shuffle 1.56 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.01 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 419 -> 369 MB.

@@ -59,12 +59,15 @@ def new_area(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """The rows written to the shared folder and read back.
+def staged(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """The rows written to the shared folder and read back; with a ``path``, they are kept there in place of any before.
 
     This cuts the lineage, so a lost executor costs a read rather than the work before, and it tells
     the planner the table's size, so that it broadcasts only what it has seen to be small.
     """
-    path = new_area(df.sparkSession, label)
-    df.write.parquet(path)
+    if path:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        path = new_area(df.sparkSession, label)
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

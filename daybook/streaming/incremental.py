@@ -74,7 +74,9 @@ class ImportStreamLayout:
         raise AttributeError(name)
 
 
-_LANDED = T.StructType([*schemas.RAW.fields, *schemas.MESSAGE_KEYS.fields, T.StructField("batch_id", T.LongType())])
+_LANDED = T.StructType([
+    *schemas.RAW.fields, *schemas.MESSAGE_KEYS.fields, T.StructField("outcome", T.StringType()), T.StructField("batch_id", T.LongType())
+])
 _KEYS = T.StructType([*schemas.MESSAGE_KEYS.fields, T.StructField("batch_id", T.LongType())])
 
 
@@ -139,7 +141,10 @@ def _store_fresh_messages(tables: Tables, layout: ImportStreamLayout, since: int
     if since:
         fresh = fresh.join(spark.read.schema(_KEYS).parquet(layout.keys).where(F.col("batch_id").between(since, -1)), schemas.MESSAGE_KEY, "left_anti")
     landed = spark.read.schema(_LANDED).parquet(layout.landed).where(F.col("batch_id") > last)
-    rows = landed.join(fresh, schemas.MESSAGE_KEY, "left_semi").select(*schemas.RAW.fieldNames())
+    # batches that an earlier version landed hold accepted rows only, without an outcome
+    accepted = landed.where(F.coalesce("outcome", F.lit(ingest.EXISTING)) == ingest.EXISTING)
+    # with their keys, rows stay arranged as the join left them
+    rows = accepted.join(fresh, schemas.MESSAGE_KEY, "left_semi").select(*schemas.RAW.fieldNames(), *schemas.MESSAGE_KEY)
     nothing = spark.createDataFrame([], schemas.MESSAGE_KEYS)
     new = ingest.new_messages(ingest.classify_import(rows, nothing))
     new.write.mode("overwrite").parquet(batch_path(layout.messages, waiting[-1]))
@@ -159,8 +164,7 @@ def incremental_import(tables: Tables, source: str, root: str, max_files: int |
         judged = ingest.judge(ingest.listed_rows(batch, runs_df))
         accepted = F.col("_content") & F.col("reject_reason").isNull()
         state = F.when(~F.col("_content"), ingest.SKIPPED).when(~accepted, ingest.ERROR).otherwise(ingest.EXISTING)
-        rows = staged(judged.withColumn("outcome", state), "landed-rows")
-        rows.where(accepted).select(*[f.name for f in _LANDED.fields[:-1]]).write.mode("overwrite").parquet(batch_path(layout.landed, batch_id))
+        rows = staged(judged.withColumn("outcome", state), "landed-rows", batch_path(layout.landed, batch_id))
         quarantine_rows(rows).write.mode("overwrite").parquet(batch_path(layout.quarantine, batch_id))
         counts = rows.groupBy("run_seq").agg(
             F.count(F.lit(1)).alias("processed"),

@@ -2,16 +2,23 @@
 
 import glob
 import os
+import random
 import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from daybook import jobs
+import rows
+from daybook import jobs, session
 from daybook.operators import days as day_ops
+from daybook.operators import ingest
 from daybook.plans import importing
 from daybook.sources import schemas
 from daybook.sources.tables import Tables
 from daybook.streaming import incremental
+from test_deletion import parents
+from test_plans import plan_of
 
 KEY = ["source_chat_id", "source_message_id"]
 COLS = [c for c in schemas.MESSAGE_COLUMNS if c != "imported_at"]
@@ -114,6 +121,49 @@ def test_replayed_import_keeps_one_quarantine_copy_and_one_state_per_step(spark,
     assert second.ledger.groupBy("run_id", "state_seq").count().where("count > 1").count() == 0
 
 
+def _landed_texts(spark, scratch, count):
+    """Tables with made-up messages of random digits, which do not compress to less than half."""
+    rng = random.Random(4)
+    records = [{"id": i, "date": "2026-07-12T09:00:00Z", "message": f"{rng.getrandbits(2000):x}"} for i in range(1, count + 1)]
+    rows.raw(spark, records).write.parquet(f"{scratch}/in/raw_messages.parquet")
+    rows.runs(spark).write.parquet(f"{scratch}/in/import_runs.parquet")
+    return Tables.in_folder(spark, f"{scratch}/in"), sum(len(r["message"]) for r in records)
+
+
+def test_stream_writes_landed_texts_once_before_it_stores_them(spark, scratch):
+    session.prepare(spark)
+    t, size = _landed_texts(spark, scratch, 4000)
+
+    def written():
+        return sum(f.stat().st_size for root in (session.shared_root(spark), f"{scratch}/stream") for f in Path(root).rglob("*.parquet"))
+
+    before = written()
+    layout = incremental.incremental_import(t, f"{scratch}/in/raw_messages.parquet", f"{scratch}/stream")
+    assert spark.read.parquet(layout.messages).count() == 4000
+    assert written() - before < 1.4 * size
+
+
+def test_batches_landed_without_outcomes_are_stored(spark, scratch, monkeypatch):
+    t, _ = _landed_texts(spark, scratch, 3)
+    source, root = f"{scratch}/in/raw_messages.parquet", f"{scratch}/stream"
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "_store_fresh_messages", lambda *_: None)
+        layout = incremental.incremental_import(t, source, root)
+    path = incremental.batch_path(layout.landed, 0)
+    kept = spark.read.parquet(path).select(*schemas.RAW.fieldNames(), *KEY).collect()
+    plain = spark.createDataFrame(kept, T.StructType([*schemas.RAW.fields, *schemas.MESSAGE_KEYS.fields]))
+    plain.write.mode("overwrite").parquet(path)
+    incremental.incremental_import(t, source, root)
+    assert spark.read.parquet(layout.messages).count() == 3
+
+
+def test_rows_arranged_by_key_are_classified_where_they_are(spark):
+    keyed = ingest.judge(rows.raw(spark, [{"id": 1, "date": "2026-07-12T09:00:00Z", "message": "x"}])).drop("reject_reason", "_content")
+    found = ingest.classify_import(keyed.repartition(3, *KEY), spark.createDataFrame([], schemas.MESSAGE_KEYS))
+    assert sum(" Exchange" in step for step in parents(plan_of(found), "Scan ExistingRDD")) == 1
+    assert [(r.source_message_id, r.outcome) for r in found.collect()] == [(1, "new")]
+
+
 def test_refresh_caps_each_day_once(spark, data_root, monkeypatch):
     calls, capped = [], day_ops.capped_messages
     monkeypatch.setattr(day_ops, "capped_messages", lambda *a, **b: calls.append(1) or capped(*a, **b))
